@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from quarry.models.regression import assemble, coefficient_table, complete_rows, error_summary, least_squares
 from quarry.models.splits import keyed_split
 from quarry.models.tuning import SearchResult, holdout_search
-from quarry.sources.tables import read_table
+from quarry.session import fresh_dir
+from quarry.sources.csv_io import read_csv_typed, write_csv
+from quarry.sources.tables import HOUSING_SCHEMA, read_table
 
 HOUSING_FEATURES = [
     "avg_area_income", "avg_area_house_age", "avg_area_number_of_rooms",
@@ -85,3 +87,17 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, (s, score) in enumerate(zip(result.settings, result.scores))
     ]
     return spark.createDataFrame(rows, "reg_param DOUBLE, val_r2 DOUBLE, is_best BOOLEAN")
+
+
+def csv_multiline_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing rows exported as CSV with a header and read back typed, two-line addresses intact.
+
+    Addresses hold a line break, so the read keeps quoted line breaks
+    inside a record and checks every record's width against the header.
+    """
+    path = f"{fresh_dir(spark, 'housing-csv')}/listings"
+    write_csv(read_table(spark, data_dir, "housing", HOUSING_SCHEMA), path, header=True)
+    return read_csv_typed(spark, path, HOUSING_SCHEMA, multi_line=True)
+
+
+CSV_MULTILINE_ROUNDTRIP_SQL = "SELECT * FROM housing"

@@ -27,8 +27,12 @@ from quarry.functions.expressions import (
 )
 from quarry.operators.latest import first_per_key, latest_per_key
 from quarry.operators.sequences import any_true, balance_point
+from quarry.operators.batches import batches_by
+from quarry.operators.merge import KeyedTable
 from quarry.operators.stats import column_profile, schema_rows
-from quarry.sources.tables import read_table
+from quarry.session import fresh_dir
+from quarry.sources.csv_io import read_csv_raw, write_csv
+from quarry.sources.tables import QUOTE_SCHEMA, read_table, table_path
 
 BAR_KEY = ["ticker", "trade_date"]
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "loaded_at"]
@@ -407,3 +411,85 @@ def high_plus_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_PLUS_LOW_SQL = "SELECT ticker, trade_date, loaded_at, high + low AS hpl, close FROM daily_quotes"
+
+
+# ---------------------------------------------------------------- loading and merging
+
+
+def broken_reason() -> Column:
+    """Why a raw bar is broken, or null when it is sound."""
+    high, low, close, open_ = F.col("high"), F.col("low"), F.col("close"), F.col("open")
+    non_positive = F.lit(False)
+    for c in (open_, high, low, close):
+        non_positive = non_positive | F.coalesce(c <= 0, F.lit(False))
+    return (
+        F.when(high.isNull() | low.isNull() | close.isNull(), F.lit("missing high, low or close"))
+        .when(high < low, F.lit("high below low"))
+        .when(non_positive, F.lit("zero or negative price"))
+    )
+
+
+def ingest_quote_files(
+    spark: SparkSession, source_path: str, table_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """Load raw bars into a clean table of one current, sound bar per ticker and day.
+
+    The source is read with the declared schema.  Broken rows are written
+    with their reason to ``quarantine_dir`` and never reach the table;
+    among the sound rows the latest arrival per (ticker, trade_date) wins
+    and is written, unchanged, to ``table_dir``.  Returns the written table.
+    """
+    raw = spark.read.schema(QUOTE_SCHEMA).parquet(source_path)
+    checked = raw.withColumn("reason", broken_reason())
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_dir)
+    sound = checked.where(F.col("reason").isNull()).drop("reason")
+    current_bars(sound).select(*BAR_COLUMNS).write.mode("errorifexists").parquet(table_dir)
+    return spark.read.schema(QUOTE_SCHEMA).parquet(table_dir)
+
+
+def files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table from one ingest run of the stored price bars."""
+    work = fresh_dir(spark, "quote-ingest")
+    return ingest_quote_files(
+        spark, table_path(data_dir, "daily_quotes"), f"{work}/bars", f"{work}/quarantine"
+    )
+
+
+FILES_INGEST_SQL = """
+WITH sound AS (
+  SELECT * FROM daily_quotes
+  WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND high >= low
+    AND coalesce(open > 0, true) AND high > 0 AND low > 0 AND close > 0
+)
+SELECT ticker, trade_date, open, high, low, close, volume, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC) AS rn FROM sound)
+WHERE rn = 1
+"""
+
+
+def merge_quote_batches(
+    spark: SparkSession, quotes: DataFrame, table_dir: str, n_batches: int = 4
+) -> DataFrame:
+    """Upsert ``quotes`` in loaded_at order, batch by batch, into a table keyed by ticker and day."""
+    table = KeyedTable(spark, table_dir, BAR_KEY, "loaded_at")
+    for batch in batches_by(quotes, F.unix_micros(F.col("loaded_at").cast("timestamp")), n_batches):
+        table.merge(batch)
+    table.compact()
+    return table.read().select(*BAR_COLUMNS)
+
+
+def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored bars merged in arrival batches: the latest row for each ticker and day."""
+    return merge_quote_batches(spark, load_quotes(spark, data_dir), fresh_dir(spark, "quote-merge"))
+
+
+CORRECTIONS_MERGE_SQL = CURRENT_BARS_SQL + """
+SELECT ticker, trade_date, open, high, low, close, volume, loaded_at FROM current_bars
+"""
+
+
+def csv_raw_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars exported as header-less CSV and read back untyped (strings ``_c0``..``_c7``)."""
+    path = f"{fresh_dir(spark, 'quote-csv')}/bars"
+    write_csv(load_quotes(spark, data_dir), path, header=False)
+    return read_csv_raw(spark, path)
