@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.indexing import dense_index
+from quarry.operators.indexing import INT32_LIMIT, dense_index
 from quarry.session import checkpoint_root
 
 
@@ -24,18 +24,19 @@ def als_predict(
 ) -> DataFrame:
     """Fit ALS on ``train`` and predict every ``test`` row (NaN for cold starts).
 
-    Spark's ALS takes 32-bit ids, so 64-bit ids are first given dense
+    Spark's ALS takes 32-bit ids, so wider ids are first given dense
     numbers over train and test together; each distinct id keeps its own
     factors, and a test id never seen in training has no factors and gets
     NaN.  The prediction is the dot product of the two factor vectors.
+    The joins to the numbering are sort-merge joins that adaptive execution
+    splits when one id (a very popular movie) holds a large share of rows.
     """
     checkpoint_root(train.sparkSession)
     both = train.select(user, item).unionByName(test.select(user, item))
-    # Written to the shared checkpoint folder: both joins read one fixed copy,
-    # and a lost executor never forces the numbering to be recomputed.
-    users = dense_index(both, user, "_u").checkpoint()
-    items = dense_index(both, item, "_i").checkpoint()
-    tr = train.join(users, user).join(items, item).persist(StorageLevel.MEMORY_AND_DISK)
+    tr, te = train, test
+    for col, idx in ((user, "_u"), (item, "_i")):
+        tr, te = _with_int_ids(both, tr, te, col, idx)
+    tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         als = ALS(
             rank=rank, maxIter=max_iter, regParam=reg_param, userCol="_u", itemCol="_i",
@@ -44,12 +45,30 @@ def als_predict(
         model = als.fit(tr)
     finally:
         tr.unpersist()
-    te = test.join(users, user).join(items, item)
     return model.transform(te).select(
         user, item, rating, F.col("prediction").cast("double").alias("prediction")
     )
 
 
+def _with_int_ids(
+    ids: DataFrame, train: DataFrame, test: DataFrame, column: str, index_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a 32-bit id column to ``train`` and ``test``.
+
+    Ids that already lie in 0 .. 2^31 - 1 are used as they are (one small
+    aggregate checks the range), which spares a join.  Wider ids get dense
+    numbers; the numbering is written to the shared checkpoint folder, so
+    both joins read one fixed copy and a lost executor never forces it to
+    be recomputed.
+    """
+    lo, hi = ids.agg(F.min(column), F.max(column)).first()
+    if lo is None or (lo >= 0 and hi <= INT32_LIMIT):
+        cast = F.col(column).cast("int").alias(index_col)
+        return train.select("*", cast), test.select("*", cast)
+    numbers = dense_index(ids, column, index_col).checkpoint()
+    return train.join(numbers, column), test.join(numbers, column)
+
+
 def error_summary(predictions: DataFrame, rating: str, prediction: str = "prediction") -> DataFrame:
     """Counts of test, cold-start and scored rows, and statistics of |rating - prediction|.
 

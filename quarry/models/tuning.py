@@ -9,6 +9,7 @@ and the training rows stay cached for the many fits.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,21 +38,27 @@ def holdout_search(
     fit_share: float,
     seed: int,
     tie_break: Callable[[int], object] | None = None,
+    parallelism: int = 4,
 ) -> SearchResult:
     """Score every setting on the hold-out, pick the best and refit it on all of ``train``.
 
     ``metric`` is 'rmse' (lower wins) or 'r2' (higher wins); ties go to the
-    smallest ``tie_break(i)``, by default the earlier setting.
+    smallest ``tie_break(i)``, by default the earlier setting.  Up to
+    ``parallelism`` candidates are fitted at the same time.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_part, held_part = keyed_split(train, keys, fit_share, seed)
         fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
         held_part = held_part.persist(StorageLevel.MEMORY_AND_DISK)
-        scores = []
-        for s in settings:
+        def score(s: dict) -> float:
             model = make(s).fit(fit_part)
-            scores.append(score_metric(model.transform(held_part), label, metric))
+            return score_metric(model.transform(held_part), label, metric)
+
+        # Candidates are independent Spark jobs; submitting a few at once
+        # keeps a large cluster busy while each fit waits on its stages.
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores = list(pool.map(score, settings))
         fit_part.unpersist()
         held_part.unpersist()
         sign = 1.0 if metric == "rmse" else -1.0
