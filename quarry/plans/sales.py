@@ -150,6 +150,15 @@ FROM rep_sales WHERE sales IS NOT NULL
 """
 
 
+def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's own text profile of every column: count, mean, stddev, min and max as strings.
+
+    The profile a console user prints first; one aggregate over the
+    table, returned as five rows of text (numbers need casting back).
+    """
+    return load_sales(spark, data_dir).describe()
+
+
 # ---------------------------------------------------------------- sorts
 
 

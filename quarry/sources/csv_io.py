@@ -65,3 +65,74 @@ def read_csv_typed(
     if sample:
         raise MalformedCsvError(f"record does not match the header: {sample[0][CORRUPT_COLUMN]!r}")
     return df.drop(CORRUPT_COLUMN)
+
+
+def _header_names(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
+    """Names on the header line of the CSV files under ``path``."""
+    first = (
+        spark.read.options(**CSV_OPTIONS).option("header", False).option("multiLine", multi_line)
+        .csv(path).limit(1).collect()
+    )
+    return list(first[0]) if first else []
+
+
+def _narrowest_types(df: DataFrame) -> T.StructType:
+    """Per string column, the narrowest of int, bigint and double that every value casts to.
+
+    One aggregate over all columns: for each candidate type, count the
+    values that cast; a column keeps the first type whose count equals
+    its count of present values, else stays a string.
+    """
+    candidates = [T.IntegerType(), T.LongType(), T.DoubleType()]
+    aggs = [F.count(c).alias(f"{c}|n") for c in df.columns]
+    for c in df.columns:
+        for t in candidates:
+            aggs.append(F.count(F.col(c).try_cast(t)).alias(f"{c}|{t.simpleString()}"))
+    counts = df.agg(*aggs).first().asDict()
+    fields = []
+    for c in df.columns:
+        chosen = next(
+            (t for t in candidates if counts[f"{c}|{t.simpleString()}"] == counts[f"{c}|n"]), T.StringType()
+        )
+        fields.append(T.StructField(c, chosen))
+    return T.StructType(fields)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool = False,
+    leading_index: str | None = None,
+) -> DataFrame:
+    """Read CSV with a header, typed by ``schema`` or by inference, checking every record's width.
+
+    Some exports carry an unnamed row number before the named fields, so
+    each record has one field more than the header.  Read plainly, Spark
+    would shift every name onto the wrong column and drop the last field;
+    with ``leading_index`` set to a column name, that first field is read
+    under this name and the header's names follow.  Inference costs one
+    extra pass; pass a schema to skip it.
+    """
+    if leading_index is None:
+        if schema is None:
+            schema = (
+                spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True)
+                .option("multiLine", multi_line).csv(path).schema
+            )
+        return read_csv_typed(spark, path, schema, multi_line)
+    names = [leading_index] + _header_names(spark, path, multi_line)
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = (
+        spark.read.options(**CSV_OPTIONS).option("header", True).option("enforceSchema", True)
+        .option("multiLine", multi_line).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .schema(T.StructType(list(as_text.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())]))
+        .csv(path)
+    )
+    bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(*names, CORRUPT_COLUMN).limit(1).collect()
+    if bad:
+        raise MalformedCsvError(f"record does not match the header: {bad[0][CORRUPT_COLUMN]!r}")
+    text = raw.select(*names)
+    target = schema if schema is not None else _narrowest_types(text)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])

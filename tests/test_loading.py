@@ -83,3 +83,19 @@ def test_csv_read_refuses_records_of_the_wrong_width(spark, tmp_path):
         read_csv_typed(spark, str(path), HOUSING_SCHEMA, multi_line=True).collect()
     (path / "part.csv").write_text(header + '\n1,2,3,4,5,6,7,"a\nb"\n')
     assert read_csv_typed(spark, str(path), HOUSING_SCHEMA, multi_line=True).count() == 1
+
+
+def test_read_csv_with_a_leading_row_number(spark, tmp_path):
+    from quarry.sources.csv_io import read_csv
+
+    path = tmp_path / "measures"
+    path.mkdir()
+    # made-up measurements: the header names two fields, every record carries a row number first
+    (path / "part.csv").write_text("mean radius,mean texture\n0,17.99,10.38\n1,20.57,17.77\n2,19.69,21.25\n")
+    df = read_csv(spark, str(path), leading_index="row_index")
+    assert df.dtypes == [("row_index", "int"), ("mean radius", "double"), ("mean texture", "double")]
+    assert [tuple(r) for r in df.orderBy("row_index").collect()] == [
+        (0, 17.99, 10.38), (1, 20.57, 17.77), (2, 19.69, 21.25),
+    ]
+    with pytest.raises(MalformedCsvError):
+        read_csv(spark, str(path)).collect()

@@ -72,3 +72,17 @@ def test_sorts_put_missing_amounts_where_asked(spark):
     vals = [r.sales for r in desc if r.sales is not None]
     assert vals == sorted(vals, reverse=True)
     assert all(r.sales is None for r in desc[len(vals):])
+
+
+def test_describe_agrees_with_typed_statistics(spark):
+    d = data_dir("odd")
+    text = {r.summary: r for r in sales.describe(spark, d).collect()}
+    assert set(text) == {"count", "mean", "stddev", "min", "max"}
+    _, rows = duckdb_rows(
+        "SELECT count(sales), avg(sales), stddev_samp(sales), min(sales), max(sales), count(company) FROM rep_sales", d
+    )
+    n, mean, sd, lo, hi, n_company = rows[0]
+    assert int(text["count"].sales) == n and int(text["count"].company) == n_company
+    assert abs(float(text["mean"].sales) - mean) <= 1e-9 * abs(mean)
+    assert abs(float(text["stddev"].sales) - sd) <= 1e-9 * sd
+    assert float(text["min"].sales) == lo and float(text["max"].sales) == hi
