@@ -1,4 +1,4 @@
-"""Reference fits in NumPy for checking Spark's models."""
+"""Independent fits in NumPy for checking Spark's models."""
 
 from __future__ import annotations
 

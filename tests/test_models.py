@@ -192,3 +192,31 @@ def test_logistic_elastic_net_reports_every_term(spark):
     assert len(rows) == 693
     assert sum(1 for r in rows if r.term == "intercept") == 1
     assert any(r.estimate == 0.0 for r in rows if r.term != "intercept")
+
+
+def test_logistic_elastic_net_classifies_and_shrinks(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.sql import functions as F
+
+    d = data_dir("sf0.01")
+    pts = points.collection_vectors(spark, d, "digits")
+    coefs = {r.term: r.estimate for r in points.logistic_elastic_net(spark, d).collect()}
+    w = np.array([coefs[f"f{i}"] for i in range(692)])
+    weak = LogisticRegression(labelCol="label", featuresCol="vec", maxIter=10, regParam=0.01, elasticNetParam=0.8).fit(pts)
+    assert np.abs(w).sum() < np.abs(weak.coefficients.toArray()).sum()
+    rows = pts.select("label", "vec").collect()
+    x = np.array([r.vec.toArray() for r in rows])
+    y = np.array([r.label for r in rows])
+    p = 1 / (1 + np.exp(-(x @ w + coefs["intercept"])))
+    # a penalty this strong may leave only the intercept; it is never worse than the majority class
+    assert np.mean((p > 0.5) == (y == 1)) >= max(np.mean(y), 1 - np.mean(y)) - 1e-12
+    assert pts.where(F.col("label").isNull()).count() == 0
+
+
+def test_safe_ratio_is_null_on_zero_or_null(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.expressions import safe_ratio
+
+    df = spark.createDataFrame([(1.0, 0), (1.0, None), (None, 2), (3.0, 2)], "a double, b long")
+    assert [r.r for r in df.select(safe_ratio(F.col("a"), F.col("b")).alias("r")).collect()] == [None, None, None, 1.5]

@@ -54,6 +54,7 @@ def test_schema_info(spark):
 
 
 def test_current_bars_keep_latest_arrival(spark):
+    # made-up bars for the test: a resend, a correction and a broken correction
     rows = [
         ("AAAA", "2016-01-04", 1.0, 2.0, 1.0, 1.5, 10, "2016-01-04 20:00:00"),
         ("AAAA", "2016-01-04", 1.0, 2.0, 1.0, 1.7, 10, "2016-01-05 20:00:00"),

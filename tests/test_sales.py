@@ -45,7 +45,7 @@ def test_approx_distinct_within_three_errors(spark, scale):
 
 
 def test_missing_values_on_small_rows(spark):
-    # four rows, one for each pattern of missing name and amount
+    # made-up rows for the test, one for each pattern of missing name and amount
     df = spark.createDataFrame(
         [("a", "x", None), ("b", None, None), ("c", None, 500.0), ("d", "y", 301.0)],
         "id string, name string, sales double",
