@@ -1,17 +1,20 @@
 """A table keyed by some columns, into which batches of rows are merged.
 
-Merging writes the batch, reduced to its latest row per key, as a new
-numbered delta folder; it never rewrites earlier data, so a merge costs
-the size of the batch, not of the table.  Reading keeps, for each key, the
-row with the greatest order value across the newest snapshot and the
-deltas written after it.  ``compact`` writes that result as a new snapshot
-so later reads skip the older folders.
+The table is stored in buckets: a bucket number is computed from each
+row's key (by default a hash of the key; a caller may hash a coarser
+function of it, such as the month of a date key, so that batches of recent
+rows touch few buckets).  Every merge writes a new numbered version that
+holds only the buckets its batch touches: for each, the old bucket's rows
+and the batch's rows, reduced to the latest row per key.  A read takes,
+for each bucket, its newest version; each bucket already holds one row per
+key, so reading needs no shuffle.
 
 Because "latest per key" does not care about grouping or repeats, the
 content never depends on how rows were cut into batches or on the order
 the batches arrived, and merging the same batch twice changes nothing.
-A merge that fails part way leaves no visible folder (Spark's file commit
-makes the folder appear whole), so it can simply be run again.
+A merge that fails part way leaves a version without its commit marker,
+which reads ignore, so the merge can simply be run again.  One writer at a
+time is assumed; superseded versions stay until removed by the operator.
 """
 
 from __future__ import annotations
@@ -19,64 +22,89 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.latest import latest_per_key
 
-_ENTRY = re.compile(r"^(delta|snapshot)=(\d+)$")
+VERSION_COL = "kt_version"
+BUCKET_COL = "kt_bucket"
+_VERSION = re.compile(rf"^{VERSION_COL}=(\d+)$")
+_BUCKET = re.compile(rf"^{BUCKET_COL}=(\d+)$")
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_col: str,
+        bucket_of: Column | None = None,
+        n_buckets: int = 64,
+    ):
+        """``bucket_of`` must depend on the key columns only; it defaults to the key itself."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
+        basis = bucket_of if bucket_of is not None else F.struct(*[F.col(k) for k in self.keys])
+        self.bucket = F.pmod(F.xxhash64(basis), F.lit(n_buckets)).cast("int")
 
-    def _entries(self) -> list[tuple[int, str, str]]:
-        """(number, kind, path) of each committed folder, oldest first."""
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
+        return jvm, root.getFileSystem(conf), root
+
+    def _bucket_paths(self) -> tuple[dict[int, str], int]:
+        """Newest committed folder of each bucket, and the highest version number seen."""
+        jvm, fs, root = self._fs()
         if not fs.exists(root):
-            return []
-        found = []
+            return {}, 0
+        versions = []
+        top = 0
         for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _ENTRY.match(name)
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(m.group(2)), m.group(1), status.getPath().toString()))
-        return sorted(found)
+            m = _VERSION.match(status.getPath().getName())
+            if not m:
+                continue
+            top = max(top, int(m.group(1)))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append((int(m.group(1)), status.getPath()))
+        newest: dict[int, str] = {}
+        for _, vpath in sorted(versions, key=lambda v: v[0]):
+            for status in fs.listStatus(vpath):
+                m = _BUCKET.match(status.getPath().getName())
+                if m:
+                    newest[int(m.group(1))] = status.getPath().toString()
+        return newest, top
 
-    def _next_number(self) -> int:
-        entries = self._entries()
-        return entries[-1][0] + 1 if entries else 1
+    def _read_buckets(self, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return rows.drop(VERSION_COL)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch: its latest row per key becomes a new delta."""
-        delta = latest_per_key(batch, self.keys, self.order_col)
-        delta.write.mode("errorifexists").parquet(f"{self.path}/delta={self._next_number():08d}")
-
-    def _live_paths(self) -> list[str]:
-        entries = self._entries()
-        snaps = [e for e in entries if e[1] == "snapshot"]
-        start = snaps[-1][0] if snaps else 0
-        return [p for n, kind, p in entries if n > start and kind == "delta"] + (
-            [snaps[-1][2]] if snaps else []
-        )
+        """Merge one batch, rewriting only the buckets it touches."""
+        tagged = batch.withColumn(BUCKET_COL, self.bucket)
+        touched = {r[0] for r in tagged.select(BUCKET_COL).distinct().collect()}
+        if not touched:
+            return
+        newest, top = self._bucket_paths()
+        old = [p for b, p in newest.items() if b in touched]
+        combined = tagged
+        if old:
+            combined = tagged.unionByName(self._read_buckets(old).select(*tagged.columns))
+        merged = latest_per_key(combined, self.keys, self.order_col)
+        target = f"{self.path}/{VERSION_COL}={top + 1:08d}"
+        # Rebalance lets adaptive execution write about one file per bucket,
+        # splitting a bucket that holds a large share of rows.
+        merged.hint("rebalance", BUCKET_COL).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(target)
 
     def read(self, schema_source: DataFrame | None = None) -> DataFrame:
         """The merged content: one row per key, the latest one."""
-        paths = self._live_paths()
-        if not paths:
+        newest, _ = self._bucket_paths()
+        if not newest:
             if schema_source is None:
                 raise ValueError(f"nothing has been merged into {self.path}")
             return schema_source.limit(0)
-        rows = self.spark.read.parquet(*paths)
-        return latest_per_key(rows, self.keys, self.order_col)
-
-    def compact(self) -> None:
-        """Write the merged content as a snapshot; later reads start from it."""
-        merged = self.read()
-        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={self._next_number():08d}")
+        return self._read_buckets(list(newest.values())).drop(BUCKET_COL)

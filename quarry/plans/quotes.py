@@ -471,10 +471,11 @@ def merge_quote_batches(
     spark: SparkSession, quotes: DataFrame, table_dir: str, n_batches: int = 4
 ) -> DataFrame:
     """Upsert ``quotes`` in loaded_at order, batch by batch, into a table keyed by ticker and day."""
-    table = KeyedTable(spark, table_dir, BAR_KEY, "loaded_at")
+    # Buckets follow the trade month, so a batch of recent arrivals (with a
+    # few late or corrected days) rewrites only the months it touches.
+    table = KeyedTable(spark, table_dir, BAR_KEY, "loaded_at", bucket_of=month_start(F.col("trade_date")))
     for batch in batches_by(quotes, F.unix_micros(F.col("loaded_at").cast("timestamp")), n_batches):
         table.merge(batch)
-    table.compact()
     return table.read().select(*BAR_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Streaming hourly ad-click counts.
 
 ``hourly_clicks_stream`` is exact: each visit counts once however late or
-often it arrives, and changed hours are upserted after every
-micro-batch.  ``watermarked_clicks_stream`` trades that for bounded
+often it arrives, and the changed hours of every micro-batch are logged
+(see ``sinks.UpdateLog``).  ``watermarked_clicks_stream`` trades that for bounded
 state: it allows rows to be late by a fixed amount, writes each hour once
 the watermark has passed its end, and discards rows that arrive later.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import AD_VISIT_SCHEMA
-from quarry.streaming.sinks import keyed_result_table, read_upserted, run_to_end, upsert_sink
+from quarry.streaming.sinks import UpdateLog, run_to_end, update_sink
 
 HOUR_KEY = ["window_start"]
 RESULT_SCHEMA = "window_start TIMESTAMP_NTZ, n_visits BIGINT, n_clicks BIGINT, click_rate DOUBLE"
@@ -47,11 +47,11 @@ def hourly_clicks_stream(
 ):
     """Start the exact hourly query; every visit_id ever seen is remembered."""
     unique = _visits(spark, source_dir, max_files_per_trigger).dropDuplicates(["visit_id"])
-    table = keyed_result_table(spark, table_dir, HOUR_KEY)
+    log = UpdateLog(spark, table_dir, HOUR_KEY)
     return (
         _hourly(unique)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(table))
+        .foreachBatch(update_sink(log))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -63,7 +63,7 @@ def run_hourly_clicks(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 
 def read_hourly_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_upserted(spark, table_dir, HOUR_KEY, spark.createDataFrame([], RESULT_SCHEMA))
+    return UpdateLog(spark, table_dir, HOUR_KEY).read(spark.createDataFrame([], RESULT_SCHEMA))
 
 
 def watermarked_clicks_stream(

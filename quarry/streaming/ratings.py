@@ -3,8 +3,9 @@
 Each run reads the rating files not yet seen, ignores rows without a
 rating, drops exact copies (same user, movie and rated_at) against every
 row seen before, and updates count and sum per (movie, calendar day of
-rated_at).  Changed groups are upserted into a keyed result table after
-every micro-batch, so a late row simply updates its day again.
+rated_at).  The changed groups of every micro-batch are logged, and the
+result keeps each group's newest value, so a late row simply updates its
+day again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import RATING_SCHEMA
-from quarry.streaming.sinks import keyed_result_table, read_upserted, run_to_end, upsert_sink
+from quarry.streaming.sinks import UpdateLog, run_to_end, update_sink
 
 DAY_KEY = ["movie_id", "rating_date"]
 RESULT_SCHEMA = "movie_id BIGINT, rating_date DATE, n_ratings BIGINT, sum_rating DOUBLE, avg_rating DOUBLE"
@@ -54,11 +55,11 @@ def daily_counts_stream(
         .parquet(source_dir)
         .select(*RATING_SCHEMA.fieldNames())
     )
-    table = keyed_result_table(spark, table_dir, DAY_KEY)
+    log = UpdateLog(spark, table_dir, DAY_KEY)
     return (
         daily_counts(ratings, max_lateness)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(table))
+        .foreachBatch(update_sink(log))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -71,4 +72,4 @@ def run_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, check
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-movie, per-day result."""
-    return read_upserted(spark, table_dir, DAY_KEY, spark.createDataFrame([], RESULT_SCHEMA))
+    return UpdateLog(spark, table_dir, DAY_KEY).read(spark.createDataFrame([], RESULT_SCHEMA))

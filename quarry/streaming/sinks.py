@@ -2,40 +2,69 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.merge import KeyedTable
+from quarry.operators.latest import latest_per_key
 
-BATCH_COLUMN = "_batch_id"
+BATCH_COLUMN = "batch_id"
+_BATCH = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
 
 
-def upsert_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each micro-batch of updated rows into ``table``.
+class UpdateLog:
+    """The changing result of an aggregating stream, kept as one folder per micro-batch.
 
-    Rows are tagged with their batch number, which orders versions of the
-    same key: the newest batch's row wins on read.  If Spark replays a
-    batch after a failure, the same rows with the same number are merged
-    again, which changes nothing.
+    Each micro-batch in update mode carries the new value of every group
+    it changed.  ``write`` stores those rows under the batch's number; a
+    batch that Spark replays after a failure finds its folder already
+    committed and writes nothing, so each batch lands exactly once.
+    ``read`` keeps, for each key, the row of the newest batch.  Writing
+    costs the size of the micro-batch, whatever the size of the result.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")))
-
-    return write
-
-
-def keyed_result_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, path, keys, BATCH_COLUMN)
-
-
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The current result of an upsert sink, without the batch numbers."""
-    table = keyed_result_table(spark, path, keys)
-    return table.read(schema_source=empty.withColumn(BATCH_COLUMN, F.lit(0).cast("long"))).drop(BATCH_COLUMN)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def _committed(self) -> dict[int, str]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return {}
+        found = {}
+        for status in fs.listStatus(root):
+            m = _BATCH.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found[int(m.group(1))] = status.getPath().toString()
+        return found
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self._committed():
+            return
+        # A fresh folder per attempt: an attempt that died part way is left
+        # uncommitted and ignored, never overwritten.
+        target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
+
+    def read(self, empty: DataFrame) -> DataFrame:
+        paths = list(self._committed().values())
+        if not paths:
+            return empty
+        rows = self.spark.read.parquet(*paths)
+        return latest_per_key(rows, self.keys, BATCH_COLUMN).select(*empty.columns)
+
+
+def update_sink(log: UpdateLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch's changed groups to ``log``."""
+    return log.write
 
 
 def run_to_end(query: StreamingQuery) -> None:

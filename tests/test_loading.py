@@ -36,20 +36,24 @@ def test_ratings_upsert(spark, scale):
 def test_merge_is_order_free_and_idempotent(spark):
     rows = [
         ("A", 1, 1.0, 10), ("A", 1, 2.0, 20), ("B", 1, 5.0, 5),
-        ("A", 2, 3.0, 7), ("B", 1, 6.0, 1), ("A", 1, 9.0, 15),
+        ("A", 2, 3.0, 7), ("B", 1, 6.0, 1), ("A", 1, 9.0, 15), ("C", 3, 4.0, 2),
     ]
     df = spark.createDataFrame(rows, "k string, d int, v double, t long")
-    want = {("A", 1, 2.0, 20), ("A", 2, 3.0, 7), ("B", 1, 5.0, 5)}
-    orders = [[df], [df.where("t >= 10"), df.where("t < 10")], [df.where("k = 'B'"), df.where("k = 'A'"), df.where("k = 'B'")]]
-    for batches in orders:
-        table = KeyedTable(spark, fresh_dir(spark, "merge-test"), ["k", "d"], "t")
-        for b in batches:
-            table.merge(b)
-        assert {tuple(r) for r in table.read().collect()} == want
-        table.merge(batches[0])
-        table.compact()
-        table.merge(batches[-1])
-        assert {tuple(r) for r in table.read().collect()} == want
+    want = {("A", 1, 2.0, 20), ("A", 2, 3.0, 7), ("B", 1, 5.0, 5), ("C", 3, 4.0, 2)}
+    orders = [
+        [df],
+        [df.where("t >= 10"), df.where("t < 10")],
+        [df.where("k = 'B'"), df.where("k = 'A'"), df.where("k = 'B'"), df.where("k = 'C'")],
+    ]
+    for bucket_of, n_buckets in [(None, 64), (F.col("d"), 2), (F.lit(0), 1)]:
+        for batches in orders:
+            table = KeyedTable(spark, fresh_dir(spark, "merge-test"), ["k", "d"], "t", bucket_of, n_buckets)
+            for b in batches:
+                table.merge(b)
+            assert {tuple(r) for r in table.read().collect()} == want
+            table.merge(batches[0])
+            table.merge(df.limit(0))
+            assert {tuple(r) for r in table.read().select("k", "d", "v", "t").collect()} == want
 
 
 def test_csv_raw_roundtrip_laws(spark):
