@@ -44,8 +44,9 @@ def test_prime_flag_against_trial_division(spark):
     assert got == [_trial_division(v) for v in values]
 
 
-def test_click_classifier_is_the_likelihood_maximum(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_click_classifier_is_the_likelihood_maximum(spark, scale):
+    d = data_dir(scale)
     preds = {r.visit_id: r for r in ads.click_classifier(spark, d).collect()}
     _, rows = duckdb_rows(
         """SELECT DISTINCT visit_id, clicked_on_ad, daily_time_spent_on_site, age, area_income,

@@ -51,7 +51,7 @@ def _design(rows, sex_levels, port_levels):
     return np.column_stack([np.ones(len(rows)), num, sex, port])
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_classifier_is_the_likelihood_maximum(spark, scale):
     d = data_dir(scale)
     preds = {r.passenger_id: r for r in passengers.survival_classifier(spark, d).collect()}
