@@ -33,9 +33,10 @@ def als_predict(
     """
     checkpoint_root(train.sparkSession)
     both = train.select(user, item).unionByName(test.select(user, item))
+    ranges = both.agg(F.min(user), F.max(user), F.min(item), F.max(item)).first()
     tr, te = train, test
-    for col, idx in ((user, "_u"), (item, "_i")):
-        tr, te = _with_int_ids(both, tr, te, col, idx)
+    for col, idx, (lo, hi) in ((user, "_u", ranges[0:2]), (item, "_i", ranges[2:4])):
+        tr, te = _with_int_ids(both, tr, te, col, idx, lo, hi)
     tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         als = ALS(
@@ -51,17 +52,16 @@ def als_predict(
 
 
 def _with_int_ids(
-    ids: DataFrame, train: DataFrame, test: DataFrame, column: str, index_col: str
+    ids: DataFrame, train: DataFrame, test: DataFrame, column: str, index_col: str, lo, hi
 ) -> tuple[DataFrame, DataFrame]:
     """Add a 32-bit id column to ``train`` and ``test``.
 
-    Ids that already lie in 0 .. 2^31 - 1 are used as they are (one small
-    aggregate checks the range), which spares a join.  Wider ids get dense
+    Ids that already lie in 0 .. 2^31 - 1 (``lo`` and ``hi`` are the range
+    seen) are used as they are, which spares a join.  Wider ids get dense
     numbers; the numbering is written to the shared checkpoint folder, so
     both joins read one fixed copy and a lost executor never forces it to
     be recomputed.
     """
-    lo, hi = ids.agg(F.min(column), F.max(column)).first()
     if lo is None or (lo >= 0 and hi <= INT32_LIMIT):
         cast = F.col(column).cast("int").alias(index_col)
         return train.select("*", cast), test.select("*", cast)

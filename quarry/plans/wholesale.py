@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.expressions import is_prime
 from quarry.models.clustering import cluster_summary, kmeans_assign
 from quarry.operators.latest import one_row_per_key
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 SPEND_COLUMNS = ["fresh", "milk", "grocery", "frozen", "detergents_paper", "delicassen"]
@@ -59,15 +60,26 @@ FROM accounts
 """
 
 
+def clustered_accounts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each account with its cluster among ``k``, numbered by centre fresh spend ascending.
+
+    The deduplicated accounts are checkpointed once: the fit, the
+    assignment and the per-cluster summary all read that copy.
+    """
+    checkpoint_root(spark)
+    accounts = load_accounts(spark, data_dir).checkpoint()
+    return kmeans_assign(accounts, SPEND_COLUMNS, k, KMEANS_SEED)
+
+
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each account's cluster among ``k``, numbered by centre fresh spend ascending."""
-    assigned = kmeans_assign(load_accounts(spark, data_dir), SPEND_COLUMNS, k, KMEANS_SEED)
+    assigned = clustered_accounts(spark, data_dir, k)
     return assigned.select("account_id", "cluster")
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Centre, size and within-cluster squared error of each of the ``k`` clusters."""
-    assigned = kmeans_assign(load_accounts(spark, data_dir), SPEND_COLUMNS, k, KMEANS_SEED)
+    assigned = clustered_accounts(spark, data_dir, k)
     summary = cluster_summary(assigned, SPEND_COLUMNS)
     return summary.select(
         "cluster", *SPEND_COLUMNS,

@@ -42,14 +42,20 @@ def is_well_formed(features: str = "features") -> Column:
     return problem(features).isNull()
 
 
-def _sparse(s):
-    if s is None:
-        return None
-    return SparseVector(s["size"], s["indices"], s["values"])
+def _converter():
+    """The per-row conversion, built as a closure so that Spark ships its code
+    to the Python workers by value: executors need pyspark, not this package."""
+
+    def sparse(s):
+        if s is None:
+            return None
+        return SparseVector(s["size"], s["indices"], s["values"])
+
+    return sparse
 
 
 # Arrow-batched: one small conversion per row, applied only after validation.
-_to_vector = F.udf(_sparse, VectorUDT(), useArrow=True)
+_to_vector = F.udf(_converter(), VectorUDT(), useArrow=True)
 
 
 def to_vector(features: str = "features") -> Column:
