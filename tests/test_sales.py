@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import sales
 from tests.conftest import data_dir
