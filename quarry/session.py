@@ -23,7 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     executors; a local-mode session gets a private temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if not root:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # Named in the session's settings but not yet applied to the context,
+            # which DataFrame.checkpoint() reads.
+            sc.setCheckpointDir(configured)
+            root = sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         # A single-machine session has no other executors to share with, so a
         # private temporary folder is a safe checkpoint directory there.

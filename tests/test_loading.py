@@ -102,3 +102,11 @@ def test_read_csv_with_a_leading_row_number(spark, tmp_path):
     ]
     with pytest.raises(MalformedCsvError):
         read_csv(spark, str(path)).collect()
+
+
+def test_fresh_dirs_live_under_the_checkpoint_folder(spark):
+    from quarry.session import checkpoint_root
+
+    root = checkpoint_root(spark)
+    a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
