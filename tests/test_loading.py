@@ -110,3 +110,13 @@ def test_fresh_dirs_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_command_line_names_jobs_by_module(spark):
+    from quarry.__main__ import resolve
+
+    assert resolve("quotes.close_mean") is quotes.close_mean
+    with pytest.raises(SystemExit):
+        resolve("close_mean")
+    with pytest.raises(SystemExit):
+        resolve("quotes.no_such_job")
