@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.operators.latest import latest_per_key
 
 VERSION_COL = "kt_version"
+LAYOUT_PREFIX = "kt_buckets="
 BUCKET_COL = "kt_bucket"
 _VERSION = re.compile(rf"^{VERSION_COL}=(\d+)$")
 _BUCKET = re.compile(rf"^{BUCKET_COL}=(\d+)$")
@@ -41,10 +42,16 @@ class KeyedTable:
         keys: Sequence[str],
         order_col: str,
         bucket_of: Column | None = None,
-        n_buckets: int = 64,
+        n_buckets: int = 16,
     ):
-        """``bucket_of`` must depend on the key columns only; it defaults to the key itself."""
+        """``bucket_of`` must depend on the key columns only; it defaults to the key itself.
+
+        Choose ``n_buckets`` so that a bucket holds roughly 100 MB to 1 GB.
+        The count is recorded with the table on its first merge, and a later
+        merge with another count is refused, since keys would change buckets.
+        """
         self.spark = spark
+        self.n_buckets = n_buckets
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
@@ -83,8 +90,21 @@ class KeyedTable:
         rows = self.spark.read.option("basePath", self.path).parquet(*paths)
         return rows.drop(VERSION_COL)
 
+    def _check_layout(self) -> None:
+        """Record the bucket count on first use; refuse a different one later."""
+        jvm, fs, root = self._fs()
+        marker = f"{LAYOUT_PREFIX}{self.n_buckets}"
+        if fs.exists(root):
+            found = [s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith(LAYOUT_PREFIX)]
+            if found and marker not in found:
+                raise ValueError(f"{self.path} was built with {found[0][len(LAYOUT_PREFIX):]} buckets, not {self.n_buckets}")
+            if found:
+                return
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, marker))
+
     def merge(self, batch: DataFrame) -> None:
         """Merge one batch, rewriting only the buckets it touches."""
+        self._check_layout()
         tagged = batch.withColumn(BUCKET_COL, self.bucket)
         touched = {r[0] for r in tagged.select(BUCKET_COL).distinct().collect()}
         if not touched:

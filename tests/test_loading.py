@@ -120,3 +120,12 @@ def test_command_line_names_jobs_by_module(spark):
         resolve("close_mean")
     with pytest.raises(SystemExit):
         resolve("quotes.no_such_job")
+
+
+def test_merge_refuses_a_different_bucket_count(spark):
+    path = fresh_dir(spark, "merge-test")
+    df = spark.createDataFrame([("A", 1, 1.0, 10)], "k string, d int, v double, t long")
+    KeyedTable(spark, path, ["k", "d"], "t", n_buckets=4).merge(df)
+    KeyedTable(spark, path, ["k", "d"], "t", n_buckets=4).merge(df)
+    with pytest.raises(ValueError):
+        KeyedTable(spark, path, ["k", "d"], "t", n_buckets=8).merge(df)
