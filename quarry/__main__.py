@@ -31,7 +31,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write the result to (must not exist)")
     args = parser.parse_args(argv)
     job = resolve(args.job)
-    spark = SparkSession.builder.appName(f"quarry {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"quarry {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     job(spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
 
 

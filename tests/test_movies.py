@@ -62,3 +62,11 @@ def test_als_predictions_and_summary(spark):
     s = movies.als_error_summary(spark, d).first()
     assert s.n_test == len(preds) and s.n_test == s.n_cold + s.n_scored
     assert 0 <= s.min_error <= s.mae <= s.max_error <= 4.5
+
+
+def test_dense_index_repeats_on_recomputation(spark):
+    d = data_dir("sf0.01")
+    ratings = movies.load_ratings(spark, d)
+    first = {r.user_id: r.n for r in dense_index(ratings, "user_id", "n").collect()}
+    again = {r.user_id: r.n for r in dense_index(ratings.repartition(5), "user_id", "n").collect()}
+    assert first == again
