@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.tables import QUOTE_SCHEMA
-from quarry.streaming.sinks import run_to_end
+from quarry.streaming.sinks import drop_repeats_within, run_to_end
 
 BAR_KEY = ["ticker", "trade_date", "loaded_at"]
 
@@ -45,7 +45,7 @@ def ingest_stream(
     if max_lateness is None:
         unique = bars.dropDuplicates(BAR_KEY)
     else:
-        unique = bars.withWatermark("loaded_at", max_lateness).dropDuplicatesWithinWatermark(BAR_KEY)
+        unique = drop_repeats_within(bars, BAR_KEY, "loaded_at", max_lateness)
     return (
         unique.writeStream.format("parquet")
         .outputMode("append")

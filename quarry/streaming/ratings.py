@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import RATING_SCHEMA
-from quarry.streaming.sinks import UpdateLog, run_to_end, update_sink
+from quarry.streaming.sinks import UpdateLog, drop_repeats_within, run_to_end, update_sink
 
 DAY_KEY = ["movie_id", "rating_date"]
 RESULT_SCHEMA = "movie_id BIGINT, rating_date DATE, n_ratings BIGINT, sum_rating DOUBLE, avg_rating DOUBLE"
@@ -32,7 +32,7 @@ def daily_counts(ratings: DataFrame, max_lateness: str | None = None) -> DataFra
     if max_lateness is None:
         unique = rated.dropDuplicates(key)
     else:
-        unique = rated.withWatermark("rated_at", max_lateness).dropDuplicatesWithinWatermark(key)
+        unique = drop_repeats_within(rated, key, "rated_at", max_lateness)
     return (
         unique.groupBy("movie_id", F.to_date("rated_at").alias("rating_date"))
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))

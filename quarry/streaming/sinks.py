@@ -62,6 +62,20 @@ class UpdateLog:
         return latest_per_key(rows, self.keys, BATCH_COLUMN).select(*empty.columns)
 
 
+EVENT_TIME = "_event_time"
+
+
+def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, lateness: str) -> DataFrame:
+    """Drop repeated ``keys`` seen within ``lateness`` of the newest ``time_col``; state stays bounded.
+
+    Watermarks need a zoned timestamp, so a zoned copy of the stored
+    wall-clock time (read in the session's zone) carries the watermark and
+    is dropped afterwards.  Rows older than the watermark are dropped too.
+    """
+    timed = df.withColumn(EVENT_TIME, F.col(time_col).cast("timestamp")).withWatermark(EVENT_TIME, lateness)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
+
+
 def update_sink(log: UpdateLog) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch's changed groups to ``log``."""
     return log.write

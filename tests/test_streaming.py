@@ -90,3 +90,24 @@ def test_watermarked_clicks_drop_rows_later_than_allowed(spark):
     got = {str(r.window_start): (r.n_visits, r.n_clicks) for r in out}
     assert got["2016-02-01 10:00:00"] == (1, 1)
     assert "2016-02-01 14:00:00" not in got
+
+
+def test_bounded_state_options_agree_when_rows_are_within_the_allowance(spark):
+    work = fresh_dir(spark, "stream-test")
+    # made-up ratings, all within a day of each other, one resent after the restart
+    first = [(1, 10, 4.0, _t("2016-03-01 10:00:00")), (2, 10, 2.0, _t("2016-03-01 11:00:00"))]
+    second = [(1, 10, 4.0, _t("2016-03-01 10:00:00")), (3, 10, 3.0, _t("2016-03-01 09:00:00"))]
+    _land(spark, first, RATING_SCHEMA, f"{work}/in/chunk=0")
+    ratings.run_daily_counts(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_lateness="2 days")
+    _land(spark, second, RATING_SCHEMA, f"{work}/in/chunk=1")
+    ratings.run_daily_counts(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_lateness="2 days")
+    got = [(r.movie_id, str(r.rating_date), r.n_ratings, r.sum_rating)
+           for r in ratings.read_daily_counts(spark, f"{work}/out").collect()]
+    assert got == [(10, "2016-03-01", 3, 9.0)]
+
+    bar = ("AAAA", dt.date(2016, 1, 4), 1.0, 2.0, 1.0, 1.5, 100, _t("2016-01-04 21:00:00"))
+    _land(spark, [bar], QUOTE_SCHEMA, f"{work}/q/chunk=0")
+    quotes.run_ingest(spark, f"{work}/q", f"{work}/qo", f"{work}/qck", max_lateness="2 days")
+    _land(spark, [bar], QUOTE_SCHEMA, f"{work}/q/chunk=1")
+    quotes.run_ingest(spark, f"{work}/q", f"{work}/qo", f"{work}/qck", max_lateness="2 days")
+    assert [tuple(r) for r in quotes.read_ingested(spark, f"{work}/qo").collect()] == [bar]
