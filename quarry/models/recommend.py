@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,20 @@ from quarry.operators.indexing import INT32_LIMIT, dense_index
 from quarry.session import checkpoint_root
 
 
-def als_predict(
+@dataclass
+class FittedFactors:
+    """A fitted ALS model with the id numbering it was fitted under.
+
+    ``train`` and ``test`` carry the 32-bit ids ``_u`` and ``_i`` beside the
+    original ids, so factors can be joined back to users and items.
+    """
+
+    model: ALSModel
+    train: DataFrame
+    test: DataFrame
+
+
+def fit_als(
     train: DataFrame,
     test: DataFrame,
     user: str,
@@ -21,15 +36,14 @@ def als_predict(
     max_iter: int = 5,
     reg_param: float = 0.01,
     seed: int = 42,
-) -> DataFrame:
-    """Fit ALS on ``train`` and predict every ``test`` row (NaN for cold starts).
+) -> FittedFactors:
+    """Fit explicit-rating ALS on ``train``, numbering ids over train and test together.
 
     Spark's ALS takes 32-bit ids, so wider ids are first given dense
-    numbers over train and test together; each distinct id keeps its own
-    factors, and a test id never seen in training has no factors and gets
-    NaN.  The prediction is the dot product of the two factor vectors.
-    The joins to the numbering are sort-merge joins that adaptive execution
-    splits when one id (a very popular movie) holds a large share of rows.
+    numbers; each distinct id keeps its own factors, and a test id never
+    seen in training has none.  The joins to the numbering are sort-merge
+    joins that adaptive execution splits when one id (a very popular
+    movie) holds a large share of rows.
     """
     checkpoint_root(train.sparkSession)
     both = train.select(user, item).unionByName(test.select(user, item))
@@ -46,7 +60,27 @@ def als_predict(
         model = als.fit(tr)
     finally:
         tr.unpersist()
-    return model.transform(te).select(
+    return FittedFactors(model, tr, te)
+
+
+def als_predict(
+    train: DataFrame,
+    test: DataFrame,
+    user: str,
+    item: str,
+    rating: str,
+    rank: int = 10,
+    max_iter: int = 5,
+    reg_param: float = 0.01,
+    seed: int = 42,
+) -> DataFrame:
+    """Fit ALS on ``train`` and predict every ``test`` row (NaN for cold starts).
+
+    The prediction is the dot product of the user's and the item's factor
+    vectors; a user or item without training ratings has no factors.
+    """
+    fitted = fit_als(train, test, user, item, rating, rank, max_iter, reg_param, seed)
+    return fitted.model.transform(fitted.test).select(
         user, item, rating, F.col("prediction").cast("double").alias("prediction")
     )
 

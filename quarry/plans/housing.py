@@ -55,7 +55,7 @@ def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_summary(model.transform(rows), "price")
 
 
-def _ridge(setting: dict) -> LinearRegression:
+def ridge_model(setting: dict) -> LinearRegression:
     return LinearRegression(
         labelCol="price", featuresCol="features", fitIntercept=True,
         regParam=setting["reg_param"], elasticNetParam=0.0,
@@ -67,7 +67,7 @@ def ridge_search(spark: SparkSession, data_dir: str) -> tuple[SearchResult, Data
     train, test = keyed_split(complete_housing(spark, data_dir), ["listing_id"], 0.7, SPLIT_SEED)
     settings = [{"reg_param": r} for r in RIDGE_PENALTIES]
     result = holdout_search(
-        train, ["listing_id"], _ridge, settings, "price", "r2", 0.8, SEARCH_SEED,
+        train, ["listing_id"], ridge_model, settings, "price", "r2", 0.8, SEARCH_SEED,
         tie_break=lambda i: settings[i]["reg_param"],
     )
     return result, test

@@ -66,7 +66,7 @@ def _settings() -> list[dict]:
     ]
 
 
-def _linear(setting: dict) -> LinearRegression:
+def linear_model(setting: dict) -> LinearRegression:
     return LinearRegression(
         labelCol="label", featuresCol="vec", regParam=setting["reg_param"],
         fitIntercept=setting["fit_intercept"], elasticNetParam=setting["elastic_net_param"],
@@ -78,7 +78,7 @@ def regression_search(spark: SparkSession, data_dir: str) -> tuple[SearchResult,
     """The twelve-setting search on a seeded 90% training part, and the 10% test part."""
     pts = collection_vectors(spark, data_dir, "regression")
     train, test = keyed_split(pts, ["point_id"], 0.9, SPLIT_SEED)
-    result = holdout_search(train, ["point_id"], _linear, _settings(), "label", "rmse", 0.8, SEARCH_SEED)
+    result = holdout_search(train, ["point_id"], linear_model, _settings(), "label", "rmse", 0.8, SEARCH_SEED)
     return result, test
 
 

@@ -95,6 +95,14 @@ def test_points_grid_search(spark):
     preds = points.grid_search_rmse(spark, d).collect()
     _, n = duckdb_rows("SELECT count(*) FROM labelled_points WHERE collection = 'regression'", d)
     assert abs(len(preds) / n[0][0] - 0.1) < 0.02
+    # the winner, refitted on the whole training part, equals a direct fit with its setting
+    from quarry.models.splits import keyed_split
+
+    result, test = points.regression_search(spark, d)
+    train, _ = keyed_split(points.collection_vectors(spark, d, "regression"), ["point_id"], 0.9, points.SPLIT_SEED)
+    direct = points.linear_model(result.settings[result.best]).fit(train)
+    assert np.allclose(direct.coefficients.toArray(), result.model.coefficients.toArray(), rtol=1e-6, atol=1e-9)
+    assert math.isclose(direct.intercept, result.model.intercept, rel_tol=1e-6, abs_tol=1e-9)
 
 
 def test_kmeans_two_is_converged(spark):

@@ -70,3 +70,22 @@ def test_dense_index_repeats_on_recomputation(spark):
     first = {r.user_id: r.n for r in dense_index(ratings, "user_id", "n").collect()}
     again = {r.user_id: r.n for r in dense_index(ratings.repartition(5), "user_id", "n").collect()}
     assert first == again
+
+
+def test_als_prediction_is_the_dot_product_of_factors(spark):
+    import numpy as np
+
+    from quarry.models.recommend import fit_als
+
+    d = data_dir("sf0.001")
+    train, test = movies.ratings_split(spark, d)
+    fitted = fit_als(train, test, "user_id", "movie_id", "rating", seed=movies.ALS_SEED)
+    users = {r.id: np.array(r.features) for r in fitted.model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in fitted.model.itemFactors.collect()}
+    scored = fitted.model.transform(fitted.test).select("_u", "_i", "prediction").collect()
+    assert scored
+    for r in scored:
+        if r._u in users and r._i in items:
+            assert abs(float(users[r._u] @ items[r._i]) - r.prediction) < 1e-4
+        else:
+            assert np.isnan(r.prediction)
