@@ -56,6 +56,7 @@ def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_model(setting: dict) -> LinearRegression:
+    """A ridge fit of price with the setting's penalty strength."""
     return LinearRegression(
         labelCol="price", featuresCol="features", fitIntercept=True,
         regParam=setting["reg_param"], elasticNetParam=0.0,

@@ -67,6 +67,7 @@ def _settings() -> list[dict]:
 
 
 def linear_model(setting: dict) -> LinearRegression:
+    """The penalised linear model for one search setting."""
     return LinearRegression(
         labelCol="label", featuresCol="vec", regParam=setting["reg_param"],
         fitIntercept=setting["fit_intercept"], elasticNetParam=setting["elastic_net_param"],
