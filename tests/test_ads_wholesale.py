@@ -65,6 +65,8 @@ def test_click_classifier_is_the_likelihood_maximum(spark, scale):
     assert np.max(np.abs(got - p)) < 1e-4
     cm = {(r.label, r.prediction): r.n for r in ads.click_confusion_matrix(spark, d).collect()}
     assert len(cm) == 4 and sum(cm.values()) == len(test)
+    for (label, predicted), n in cm.items():
+        assert n == sum(1 for r in test if r[1] == label and preds[r[0]].prediction == predicted)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
