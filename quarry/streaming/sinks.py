@@ -14,6 +14,7 @@ from quarry.operators.latest import latest_per_key
 
 BATCH_COLUMN = "batch_id"
 _BATCH = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
+_FOLDED = re.compile(r"^folded-(\d+)-[0-9a-f]+$")
 
 
 class UpdateLog:
@@ -24,7 +25,9 @@ class UpdateLog:
     batch that Spark replays after a failure finds its folder already
     committed and writes nothing, so each batch lands exactly once.
     ``read`` keeps, for each key, the row of the newest batch.  Writing
-    costs the size of the micro-batch, whatever the size of the result.
+    costs the size of the micro-batch, whatever the size of the result;
+    ``fold`` writes the current result as one folder so that reads start
+    from it instead of from the first batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -32,7 +35,8 @@ class UpdateLog:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _committed(self) -> dict[int, str]:
+    def _committed(self, pattern: re.Pattern = _BATCH) -> dict[int, str]:
+        """Committed folders matching ``pattern``, by batch number."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -41,7 +45,7 @@ class UpdateLog:
             return {}
         found = {}
         for status in fs.listStatus(root):
-            m = _BATCH.match(status.getPath().getName())
+            m = pattern.match(status.getPath().getName())
             if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found[int(m.group(1))] = status.getPath().toString()
         return found
@@ -54,12 +58,37 @@ class UpdateLog:
         target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
 
+    def _live(self) -> tuple[list[str], int]:
+        """Folders a read needs: the newest fold and the batches after it."""
+        folds = self._committed(_FOLDED)
+        upto = max(folds) if folds else -1
+        paths = [p for b, p in self._committed().items() if b > upto]
+        if folds:
+            paths.append(folds[upto])
+        return paths, upto
+
+    def _latest(self, paths: list[str]) -> DataFrame:
+        return latest_per_key(self.spark.read.parquet(*paths), self.keys, BATCH_COLUMN)
+
     def read(self, empty: DataFrame) -> DataFrame:
-        paths = list(self._committed().values())
+        paths, _ = self._live()
         if not paths:
             return empty
-        rows = self.spark.read.parquet(*paths)
-        return latest_per_key(rows, self.keys, BATCH_COLUMN).select(*empty.columns)
+        return self._latest(paths).select(*empty.columns)
+
+    def fold(self) -> None:
+        """Write the current result as one folder, so reads skip the batches before it.
+
+        The fold keeps each row's batch number, so batches written later still
+        replace its rows.  Folding twice, or a fold that dies part way,
+        changes nothing that a read sees.
+        """
+        paths, upto = self._live()
+        batches = [b for b in self._committed() if b > upto]
+        if not batches:
+            return
+        target = f"{self.path}/folded-{max(batches):012d}-{uuid.uuid4().hex}"
+        self._latest(paths).write.mode("errorifexists").parquet(target)
 
 
 EVENT_TIME = "_event_time"
@@ -76,9 +105,19 @@ def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, laten
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
 
 
-def update_sink(log: UpdateLog) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch's changed groups to ``log``."""
-    return log.write
+def update_sink(log: UpdateLog, fold_every: int = 100) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch's changed groups to ``log``.
+
+    Every ``fold_every`` batches the log is folded, so a read never has to
+    combine more than that many batch folders with the newest fold.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if fold_every > 0 and batch_id % fold_every == fold_every - 1:
+            log.fold()
+
+    return write
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -111,3 +111,32 @@ def test_bounded_state_options_agree_when_rows_are_within_the_allowance(spark):
     _land(spark, [bar], QUOTE_SCHEMA, f"{work}/q/chunk=1")
     quotes.run_ingest(spark, f"{work}/q", f"{work}/qo", f"{work}/qck", max_lateness="2 days")
     assert [tuple(r) for r in quotes.read_ingested(spark, f"{work}/qo").collect()] == [bar]
+
+
+def test_update_log_writes_each_batch_once(spark):
+    from quarry.streaming.sinks import UpdateLog
+
+    log = UpdateLog(spark, fresh_dir(spark, "update-log"), ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 5)], "k string, n long")
+    log.write(first, 0)
+    log.write(second, 1)
+    log.write(spark.createDataFrame([("a", 99)], "k string, n long"), 1)
+    got = {tuple(r) for r in log.read(first.limit(0)).collect()}
+    assert got == {("a", 5), ("b", 2)}
+
+
+def test_update_log_fold_keeps_the_result(spark):
+    from quarry.streaming.sinks import UpdateLog, update_sink
+
+    log = UpdateLog(spark, fresh_dir(spark, "update-log"), ["k"])
+    sink = update_sink(log, fold_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 7)], [("b", 0), ("c", 8)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, n long"), i)
+        sink(spark.createDataFrame(rows, "k string, n long"), i)
+    empty = spark.createDataFrame([], "k string, n long")
+    assert {tuple(r) for r in log.read(empty).collect()} == {("a", 9), ("b", 0), ("c", 8)}
+    log.fold()
+    log.fold()
+    assert {tuple(r) for r in log.read(empty).collect()} == {("a", 9), ("b", 0), ("c", 8)}
