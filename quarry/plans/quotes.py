@@ -8,7 +8,9 @@ high >= low and close > 0 (an invalid current bar is dropped, and no
 earlier row takes its place).  Filters and row-level jobs run over the
 rows as stored.
 
-Each job is a function of ``(spark, data_dir)`` returning a DataFrame.  A
+Each job is a function of ``(spark, data_dir)`` returning a DataFrame.  The
+summary jobs also take ``bars``, the (valid) current bars already
+prepared, and ``summaries`` runs them all from one deduplication pass.  A
 ``*_SQL`` constant beside a job states the same result in plain SQL over
 a view named ``daily_quotes``; the tests run it in DuckDB and compare.
 """
@@ -30,7 +32,7 @@ from quarry.operators.sequences import any_true, balance_point
 from quarry.operators.batches import batches_by
 from quarry.operators.merge import KeyedTable
 from quarry.operators.stats import column_profile, schema_rows
-from quarry.session import fresh_dir
+from quarry.session import checkpoint_root, fresh_dir
 from quarry.sources.csv_io import read_csv_raw, write_csv
 from quarry.sources.tables import QUOTE_SCHEMA, read_table, table_path
 
@@ -76,9 +78,11 @@ WITH current_bars AS (
 # ---------------------------------------------------------------- calendar summaries
 
 
-def yearly_close_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_close_mean(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Average close per ticker and calendar year."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker", _year()).agg(F.avg("close").alias("avg_close"))
 
 
@@ -88,9 +92,11 @@ FROM valid_bars GROUP BY ticker, year(trade_date)
 """
 
 
-def yearly_close_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_close_min(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Lowest close per ticker and calendar year."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker", _year()).agg(F.min("close").alias("min_close"))
 
 
@@ -100,9 +106,11 @@ FROM valid_bars GROUP BY ticker, year(trade_date)
 """
 
 
-def yearly_high_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_high_max(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Highest daily high per ticker and calendar year, ordered by ticker and year."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return (
         bars.groupBy("ticker", _year())
         .agg(F.max("high").alias("max_high"))
@@ -116,9 +124,11 @@ FROM valid_bars GROUP BY ticker, year(trade_date) ORDER BY ticker, year
 """
 
 
-def month_of_year_close_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_of_year_close_mean(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Average close per ticker and calendar month 1-12, pooled over years, in month order."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return (
         bars.groupBy("ticker", F.month("trade_date").cast("int").alias("month"))
         .agg(F.avg("close").alias("avg_close"))
@@ -132,9 +142,11 @@ FROM valid_bars GROUP BY ticker, month(trade_date) ORDER BY ticker, month
 """
 
 
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_summary(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """One-pass yearly profile per ticker: days, close mean and extremes, top high, mean volume."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker", _year()).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg("close").alias("avg_close"),
@@ -156,9 +168,11 @@ FROM valid_bars GROUP BY ticker, year(trade_date)
 # ---------------------------------------------------------------- per-ticker summaries
 
 
-def close_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_mean(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Mean close per ticker over its valid current bars."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(F.avg("close").alias("avg_close"))
 
 
@@ -167,9 +181,11 @@ SELECT ticker, avg(close) AS avg_close FROM valid_bars GROUP BY ticker
 """
 
 
-def volume_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_min_max(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Smallest and largest volume per ticker, in one aggregate."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(
         F.min("volume").alias("min_volume"), F.max("volume").alias("max_volume")
     )
@@ -180,9 +196,11 @@ SELECT ticker, min(volume) AS min_volume, max(volume) AS max_volume FROM valid_b
 """
 
 
-def close_below_count(spark: SparkSession, data_dir: str, level: float = 600.0) -> DataFrame:
+def close_below_count(
+    spark: SparkSession, data_dir: str, level: float = 600.0, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker, the number of days that closed strictly below ``level``."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(
         F.count_if(F.col("close") < F.lit(level)).alias("days_below"),
         F.count(F.lit(1)).alias("n_days"),
@@ -195,9 +213,11 @@ FROM valid_bars GROUP BY ticker
 """
 
 
-def high_above_percent(spark: SparkSession, data_dir: str, level: float = 500.0) -> DataFrame:
+def high_above_percent(
+    spark: SparkSession, data_dir: str, level: float = 500.0, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker, the percentage of days whose high exceeded ``level``."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(
         percent_of(F.col("high") > F.lit(level)).alias("pct_high_above")
     )
@@ -209,9 +229,11 @@ FROM valid_bars GROUP BY ticker
 """
 
 
-def high_low_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_low_corr(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker, the Pearson correlation of high and low (null when undefined)."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(
         guarded_corr(F.col("high"), F.col("low")).alias("corr_high_low")
     )
@@ -226,9 +248,11 @@ FROM valid_bars GROUP BY ticker
 """
 
 
-def high_volume_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_volume_corr(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker, the Pearson correlation of high and volume over bars with a volume."""
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     return bars.groupBy("ticker").agg(
         guarded_corr(F.col("high"), F.col("volume").cast("double")).alias("corr_high_volume")
     )
@@ -244,14 +268,16 @@ FROM valid_bars GROUP BY ticker
 """
 
 
-def peak_high_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_high_day(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker, the whole bar with the largest high (earliest day among ties).
 
     A top-1 per ticker: Spark limits each map task to one row per ticker
     before the shuffle, so a ticker with a third of all rows still sends
     only one row per task.
     """
-    bars = valid_current_bars(load_quotes(spark, data_dir))
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
     top = first_per_key(bars, ["ticker"], [F.col("high").desc(), F.col("trade_date").asc()])
     return top.select(*BAR_COLUMNS)
 
@@ -266,9 +292,11 @@ SELECT ticker, trade_date, open, high, low, close, volume, loaded_at FROM (
 # ---------------------------------------------------------------- current-bar row jobs
 
 
-def high_volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_volume_ratio(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per current bar, high divided by volume; null on a null or zero volume."""
-    bars = current_bars(load_quotes(spark, data_dir))
+    bars = (bars if bars is not None else current_bars(load_quotes(spark, data_dir)))
     return bars.select(
         "ticker", "trade_date", "high", "volume",
         safe_ratio(F.col("high"), F.col("volume")).alias("hv_ratio"),
@@ -282,9 +310,11 @@ FROM current_bars
 """
 
 
-def volume_even_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_even_flag(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per current bar, whether its volume is even."""
-    bars = current_bars(load_quotes(spark, data_dir))
+    bars = (bars if bars is not None else current_bars(load_quotes(spark, data_dir)))
     return bars.select("ticker", "trade_date", "volume", is_even(F.col("volume")).alias("is_even"))
 
 
@@ -293,9 +323,11 @@ SELECT ticker, trade_date, volume, volume % 2 = 0 AS is_even FROM current_bars
 """
 
 
-def month_any_even_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_any_even_volume(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker and month, whether any current bar had an even volume."""
-    bars = current_bars(load_quotes(spark, data_dir))
+    bars = (bars if bars is not None else current_bars(load_quotes(spark, data_dir)))
     return bars.groupBy("ticker", month_start(F.col("trade_date")).alias("month_start")).agg(
         any_true(is_even(F.col("volume"))).alias("any_even")
     )
@@ -308,9 +340,11 @@ FROM current_bars GROUP BY ticker, date_trunc('month', trade_date)
 """
 
 
-def month_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_volume_balance(
+    spark: SparkSession, data_dir: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Per ticker and month, whether the volumes split in date order into equal halves."""
-    bars = current_bars(load_quotes(spark, data_dir)).withColumn(
+    bars = (bars if bars is not None else current_bars(load_quotes(spark, data_dir))).withColumn(
         "month_start", month_start(F.col("trade_date"))
     )
     return balance_point(bars, ["ticker", "month_start"], "trade_date", "volume")
@@ -329,6 +363,21 @@ FROM runs GROUP BY ticker, month_start
 """
 
 
+def summaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every current-bar job from one deduplication pass.
+
+    The current bars are written once to the shared checkpoint folder;
+    each summary then costs only its own partial aggregate, instead of
+    repeating the shuffle that finds the latest arrival per ticker and day.
+    """
+    checkpoint_root(spark)
+    current = current_bars(load_quotes(spark, data_dir)).checkpoint()
+    valid = current.filter(is_valid_bar())
+    out = {name: job(spark, data_dir, bars=valid) for name, job in VALID_BAR_JOBS.items()}
+    out.update({name: job(spark, data_dir, bars=current) for name, job in CURRENT_BAR_JOBS.items()})
+    return out
+
+
 # ---------------------------------------------------------------- stored-row jobs
 
 
@@ -494,3 +543,26 @@ def csv_raw_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'quote-csv')}/bars"
     write_csv(load_quotes(spark, data_dir), path, header=False)
     return read_csv_raw(spark, path)
+
+
+# Jobs over the valid current bars, and over all current bars, by name.
+VALID_BAR_JOBS = {
+    "yearly_close_mean": yearly_close_mean,
+    "yearly_close_min": yearly_close_min,
+    "yearly_high_max": yearly_high_max,
+    "month_of_year_close_mean": month_of_year_close_mean,
+    "yearly_summary": yearly_summary,
+    "close_mean": close_mean,
+    "volume_min_max": volume_min_max,
+    "close_below_count": close_below_count,
+    "high_above_percent": high_above_percent,
+    "high_low_corr": high_low_corr,
+    "high_volume_corr": high_volume_corr,
+    "peak_high_day": peak_high_day,
+}
+CURRENT_BAR_JOBS = {
+    "high_volume_ratio": high_volume_ratio,
+    "volume_even_flag": volume_even_flag,
+    "month_any_even_volume": month_any_even_volume,
+    "month_volume_balance": month_volume_balance,
+}

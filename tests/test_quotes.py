@@ -73,3 +73,14 @@ def test_current_bars_keep_latest_arrival(spark):
     assert cur.count() == 2
     valid = quotes.valid_current_bars(df).collect()
     assert [(str(r.trade_date), r.close) for r in valid] == [("2016-01-04", 1.7)]
+
+
+def test_summaries_from_one_pass_equal_the_single_jobs(spark):
+    d = data_dir("odd")
+    together = quotes.summaries(spark, d)
+    assert set(together) == set(quotes.VALID_BAR_JOBS) | set(quotes.CURRENT_BAR_JOBS)
+    for name, df in together.items():
+        job = quotes.VALID_BAR_JOBS.get(name) or quotes.CURRENT_BAR_JOBS[name]
+        alone = job(spark, d)
+        assert df.columns == alone.columns
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str), name
