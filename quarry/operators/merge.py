@@ -95,9 +95,11 @@ class KeyedTable:
         jvm, fs, root = self._fs()
         marker = f"{LAYOUT_PREFIX}{self.n_buckets}"
         if fs.exists(root):
-            found = [s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith(LAYOUT_PREFIX)]
+            names = [status.getPath().getName() for status in fs.listStatus(root)]
+            found = [n for n in names if n.startswith(LAYOUT_PREFIX)]
             if found and marker not in found:
-                raise ValueError(f"{self.path} was built with {found[0][len(LAYOUT_PREFIX):]} buckets, not {self.n_buckets}")
+                built = found[0][len(LAYOUT_PREFIX):]
+                raise ValueError(f"{self.path} was built with {built} buckets, not {self.n_buckets}")
             if found:
                 return
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, marker))
@@ -118,7 +120,8 @@ class KeyedTable:
         target = f"{self.path}/{VERSION_COL}={top + 1:08d}"
         # Rebalance lets adaptive execution write about one file per bucket,
         # splitting a bucket that holds a large share of rows.
-        merged.hint("rebalance", BUCKET_COL).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(target)
+        writer = merged.hint("rebalance", BUCKET_COL).write.mode("errorifexists")
+        writer.partitionBy(BUCKET_COL).parquet(target)
 
     def read(self, schema_source: DataFrame | None = None) -> DataFrame:
         """The merged content: one row per key, the latest one."""

@@ -56,7 +56,8 @@ class UpdateLog:
         # A fresh folder per attempt: an attempt that died part way is left
         # uncommitted and ignored, never overwritten.
         target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
+        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        tagged.write.mode("errorifexists").parquet(target)
 
     def _live(self) -> tuple[list[str], int]:
         """Folders a read needs: the newest fold and the batches after it."""
