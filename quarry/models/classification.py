@@ -36,11 +36,13 @@ def logistic_pipeline(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     order: Sequence[str] | None = None,
+    handle_invalid: str = "error",
 ) -> Pipeline:
     """Index and one-hot encode ``categorical`` (dropping the last index), assemble, fit.
 
-    Categories are numbered most frequent first, ties alphabetically; a
-    row whose category was not seen when fitting is skipped when scoring.
+    Categories are numbered most frequent first, ties alphabetically.  A
+    category not seen when fitting fails the scoring by default;
+    ``handle_invalid="skip"`` leaves such rows out instead.
     ``order`` names the assembled inputs in order, using ``<c>_vec`` for an
     encoded category; by default numeric columns come first.
     """
@@ -53,7 +55,7 @@ def logistic_pipeline(
                 inputCols=list(categorical),
                 outputCols=idx_cols,
                 stringOrderType="frequencyDesc",
-                handleInvalid="skip",
+                handleInvalid=handle_invalid,
             )
         )
         stages.append(OneHotEncoder(inputCols=idx_cols, outputCols=vec_cols, dropLast=True))

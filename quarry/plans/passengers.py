@@ -140,6 +140,7 @@ def survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         numeric=["pclass", "age", "sibsp", "parch", "fare"],
         categorical=CATEGORY_COLUMNS,
         order=SURVIVAL_FEATURES,
+        handle_invalid="skip",
     )
     model = fit_persisted(pipeline, train)
     return scored(model, test, ["passenger_id", "survived"])
