@@ -85,3 +85,18 @@ def test_confusion_matrix_has_four_cells(spark):
     assert sum(r.n for r in cm if r.label == 1) == sum(1 for r in preds if r.survived == 1)
     for r in cm:
         assert r.n == sum(1 for p in preds if p.survived == r.label and p.prediction == r.prediction)
+
+
+def test_unseen_categories_fail_or_are_left_out(spark):
+    from quarry.models.classification import logistic_pipeline, scored
+
+    # made-up rows: port 'Z' appears only in the scored part
+    train = spark.createDataFrame(
+        [(i, i % 2, float(i % 5), "S" if i % 3 else "C") for i in range(40)], "id long, y int, x double, port string"
+    )
+    test = spark.createDataFrame([(100, 1, 2.0, "S"), (101, 0, 1.0, "Z")], "id long, y int, x double, port string")
+    skip = logistic_pipeline("y", ["x"], ["port"], handle_invalid="skip").fit(train)
+    assert [r.id for r in scored(skip, test, ["id"]).collect()] == [100]
+    strict = logistic_pipeline("y", ["x"], ["port"]).fit(train)
+    with pytest.raises(Exception):
+        scored(strict, test, ["id"]).collect()
