@@ -129,3 +129,14 @@ def test_merge_refuses_a_different_bucket_count(spark):
     KeyedTable(spark, path, ["k", "d"], "t", n_buckets=4).merge(df)
     with pytest.raises(ValueError):
         KeyedTable(spark, path, ["k", "d"], "t", n_buckets=8).merge(df)
+
+
+def test_multi_line_records_read_without_the_option_are_refused(spark):
+    from quarry.sources.csv_io import write_csv
+    from quarry.sources.tables import read_table
+
+    path = f"{fresh_dir(spark, 'csv-test')}/listings"
+    write_csv(read_table(spark, data_dir("sf0.001"), "housing", HOUSING_SCHEMA), path, header=True)
+    assert read_csv_typed(spark, path, HOUSING_SCHEMA, multi_line=True).count() == 100
+    with pytest.raises(MalformedCsvError):
+        read_csv_typed(spark, path, HOUSING_SCHEMA, multi_line=False).collect()
