@@ -102,6 +102,25 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ONE_HOT_SQL = """
+WITH counts AS (
+  SELECT 'sex' AS column_name, sex AS category, count(*) AS n_rows FROM passengers WHERE sex IS NOT NULL GROUP BY sex
+  UNION ALL
+  SELECT 'embarked', embarked, count(*) FROM passengers WHERE embarked IS NOT NULL GROUP BY embarked
+), idx AS (
+  SELECT column_name, category, count(*) OVER (PARTITION BY column_name) AS k,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category) - 1 AS INTEGER) AS i
+  FROM counts
+)
+SELECT p.passenger_id, s.i AS sex_index, e.i AS embarked_index,
+       CAST(list_transform(range(s.k - 1), lambda j: CASE WHEN j = s.i THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS sex_vec,
+       CAST(list_transform(range(e.k - 1), lambda j: CASE WHEN j = e.i THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS embarked_vec
+FROM passengers p
+JOIN idx s ON s.column_name = 'sex' AND s.category = p.sex
+JOIN idx e ON e.column_name = 'embarked' AND e.category = p.embarked
+"""
+
+
 # ---------------------------------------------------------------- survival
 
 

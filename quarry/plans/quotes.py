@@ -389,6 +389,15 @@ def schema_info(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SCHEMA_INFO_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'daily_quotes' ORDER BY ordinal_position
+"""
+
+
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of each price column over all stored rows."""
     return column_profile(load_quotes(spark, data_dir), PRICE_COLUMNS)

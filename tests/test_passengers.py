@@ -100,3 +100,9 @@ def test_unseen_categories_fail_or_are_left_out(spark):
     strict = logistic_pipeline("y", ["x"], ["port"]).fit(train)
     with pytest.raises(Exception):
         scored(strict, test, ["id"]).collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_hot_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_same_rows(passengers.one_hot(spark, d), passengers.ONE_HOT_SQL, d)

@@ -84,3 +84,8 @@ def test_summaries_from_one_pass_equal_the_single_jobs(spark):
         alone = job(spark, d)
         assert df.columns == alone.columns
         assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str), name
+
+
+def test_schema_info_matches_sql(spark):
+    d = data_dir("sf0.01")
+    assert_same_rows(quotes.schema_info(spark, d), quotes.SCHEMA_INFO_SQL, d, ordered=True)
