@@ -181,3 +181,24 @@ def libsvm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LIBSVM_LOAD_SQL = """
+WITH checked AS (
+  SELECT collection, label, features.size AS size, features.indices AS idx, features."values" AS vals
+  FROM labelled_points
+  WHERE features IS NOT NULL AND features.size IS NOT NULL AND features.indices IS NOT NULL
+    AND features."values" IS NOT NULL AND len(features.indices) = len(features."values")
+    AND coalesce(list_bool_and(list_transform(features.indices,
+          lambda i: i IS NOT NULL AND i >= 0 AND i < features.size)), true)
+    AND coalesce(list_bool_and(list_transform(range(1, len(features.indices)),
+          lambda j: features.indices[j + 1] > features.indices[j])), true)
+    AND coalesce(list_bool_and(list_transform(features."values", lambda v: v IS NOT NULL)), true)
+)
+SELECT collection, label, CAST(max(size) OVER (PARTITION BY collection) AS INTEGER) AS size,
+       CAST(list_transform(list_filter(list_zip(idx, vals), lambda z: z[2] <> 0), lambda z: z[1]) AS INTEGER[])
+         AS indices,
+       CAST(list_transform(list_filter(list_zip(idx, vals), lambda z: z[2] <> 0), lambda z: z[2]) AS DOUBLE[])
+         AS "values"
+FROM checked
+"""

@@ -228,3 +228,9 @@ def test_safe_ratio_is_null_on_zero_or_null(spark):
 
     df = spark.createDataFrame([(1.0, 0), (1.0, None), (None, 2), (3.0, 2)], "a double, b long")
     assert [r.r for r in df.select(safe_ratio(F.col("a"), F.col("b")).alias("r")).collect()] == [None, None, None, 1.5]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_libsvm_load_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_same_rows(points.libsvm_load(spark, d), points.LIBSVM_LOAD_SQL, d, rel=0.0)
