@@ -547,6 +547,15 @@ SELECT ticker, trade_date, open, high, low, close, volume, loaded_at FROM curren
 """
 
 
+CSV_RAW_ROUNDTRIP_SQL = """
+SELECT ticker AS _c0, strftime(trade_date, '%Y-%m-%d') AS _c1,
+       CAST(open AS VARCHAR) AS _c2, CAST(high AS VARCHAR) AS _c3, CAST(low AS VARCHAR) AS _c4,
+       CAST(close AS VARCHAR) AS _c5, CAST(volume AS VARCHAR) AS _c6,
+       strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f') AS _c7
+FROM daily_quotes
+"""
+
+
 def csv_raw_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars exported as header-less CSV and read back untyped (strings ``_c0``..``_c7``)."""
     path = f"{fresh_dir(spark, 'quote-csv')}/bars"

@@ -140,3 +140,9 @@ def test_multi_line_records_read_without_the_option_are_refused(spark):
     assert read_csv_typed(spark, path, HOUSING_SCHEMA, multi_line=True).count() == 100
     with pytest.raises(MalformedCsvError):
         read_csv_typed(spark, path, HOUSING_SCHEMA, multi_line=False).collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_csv_raw_roundtrip_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_same_rows(quotes.csv_raw_roundtrip(spark, d), quotes.CSV_RAW_ROUNDTRIP_SQL, d)
