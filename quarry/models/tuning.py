@@ -3,7 +3,7 @@
 Each candidate is fitted on a seeded share of the training rows and
 scored on the rest; the best is refitted on all training rows.  The split
 is keyed (see ``splits``), so the same rows are held out on any cluster,
-and the training rows stay cached for the many fits.
+and the training rows stay cached (once) for the many fits.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ def holdout_search(
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Both parts are filters of the cached training rows, so they are not
+        # cached again: one copy of the training data is held, not three.
         fit_part, held_part = keyed_split(train, keys, fit_share, seed)
-        fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
-        held_part = held_part.persist(StorageLevel.MEMORY_AND_DISK)
+
         def score(s: dict) -> float:
             model = make(s).fit(fit_part)
             return score_metric(model.transform(held_part), label, metric)
@@ -59,8 +60,6 @@ def holdout_search(
         # keeps a large cluster busy while each fit waits on its stages.
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             scores = list(pool.map(score, settings))
-        fit_part.unpersist()
-        held_part.unpersist()
         sign = 1.0 if metric == "rmse" else -1.0
         tie = tie_break or (lambda i: i)
         best = min(range(len(settings)), key=lambda i: (sign * scores[i], tie(i)))
