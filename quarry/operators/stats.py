@@ -11,27 +11,38 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum per column.
 
-    The columns are unpivoted into (column_name, value) pairs and profiled
-    with one grouped aggregate, so the table is read once and only one
-    partial row per column and task is shuffled.  Values are given as
-    doubles; nulls are skipped; statistics of an all-null column are null.
+    All statistics of all columns are one global aggregate, so the table is
+    read once, rows are never multiplied, and each task sends one partial
+    row.  The single result row is then unpivoted into one row per column.
+    Values are given as doubles; nulls are skipped; the statistics of an
+    all-null column are null and its count is 0.
     """
-    pairs = F.explode(
+    stats = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        stats += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"sd{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+    rows = F.explode(
         F.array(
             *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                for c in columns
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"n{i}").alias("n"),
+                    F.col(f"mean{i}").alias("mean"),
+                    F.col(f"sd{i}").alias("stddev"),
+                    F.col(f"min{i}").alias("min"),
+                    F.col(f"max{i}").alias("max"),
+                )
+                for i, c in enumerate(columns)
             ]
         )
     )
-    stacked = df.select(pairs.alias("p")).select("p.column_name", "p.value")
-    return stacked.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    return df.agg(*stats).select(rows.alias("p")).select("p.*")
 
 
 def schema_rows(df: DataFrame) -> list[tuple[int, str, str]]:
