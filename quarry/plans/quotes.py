@@ -411,6 +411,15 @@ PROFILE_DESCRIBE_SQL = " UNION ALL ".join(
 )
 
 
+def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's own text profile of the stored rows: count, mean, stddev, min and max as strings.
+
+    The console summary of the price table; one aggregate, five rows of
+    text (the date and timestamp columns are left out, as Spark does).
+    """
+    return load_quotes(spark, data_dir).describe()
+
+
 def filter_equal_high(spark: SparkSession, data_dir: str, value: float = 484.40) -> DataFrame:
     """Stored rows whose high is exactly ``value`` (no tolerance)."""
     return load_quotes(spark, data_dir).filter(F.col("high") == F.lit(value))

@@ -89,3 +89,15 @@ def test_summaries_from_one_pass_equal_the_single_jobs(spark):
 def test_schema_info_matches_sql(spark):
     d = data_dir("sf0.01")
     assert_same_rows(quotes.schema_info(spark, d), quotes.SCHEMA_INFO_SQL, d, ordered=True)
+
+
+def test_describe_text_agrees_with_the_typed_profile(spark):
+    d = data_dir("odd")
+    text = {r.summary: r for r in quotes.describe_text(spark, d).collect()}
+    typed = {r.column_name: r for r in quotes.profile_describe(spark, d).collect()}
+    assert set(text) == {"count", "mean", "stddev", "min", "max"}
+    for c in ("open", "high", "low", "close", "volume"):
+        assert int(text["count"][c]) == typed[c].n
+        assert abs(float(text["mean"][c]) - typed[c].mean) <= 1e-9 * abs(typed[c].mean)
+        assert abs(float(text["stddev"][c]) - typed[c].stddev) <= 1e-9 * typed[c].stddev
+        assert float(text["min"][c]) == typed[c].min and float(text["max"][c]) == typed[c].max
