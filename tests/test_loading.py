@@ -146,3 +146,17 @@ def test_multi_line_records_read_without_the_option_are_refused(spark):
 def test_csv_raw_roundtrip_matches_sql(spark, scale):
     d = data_dir(scale)
     assert_same_rows(quotes.csv_raw_roundtrip(spark, d), quotes.CSV_RAW_ROUNDTRIP_SQL, d)
+
+
+def test_read_csv_infers_types_and_keeps_multi_line_records(spark):
+    from quarry.sources.csv_io import read_csv, write_csv
+    from quarry.sources.tables import read_table
+
+    path = f"{fresh_dir(spark, 'csv-test')}/listings"
+    source = read_table(spark, data_dir("sf0.001"), "housing", HOUSING_SCHEMA)
+    write_csv(source, path, header=True)
+    back = read_csv(spark, path, multi_line=True)
+    assert back.columns == HOUSING_SCHEMA.fieldNames()
+    assert dict(back.dtypes)["price"] == "double" and dict(back.dtypes)["address"] == "string"
+    assert back.count() == source.count()
+    assert back.where(F.col("address").contains("\n")).count() == source.count()
