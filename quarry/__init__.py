@@ -15,6 +15,9 @@ The package is a set of functions that take and return Spark DataFrames:
   ``(spark, data_dir)`` per job.
 - ``streaming``: Structured Streaming versions of the ingest and rollup jobs.
 
+``python -m quarry <module>.<job> <data_dir> <output>`` runs one job from
+the command line (``--explain`` prints its plan instead).
+
 Every job keeps its rows on the executors; only model-sized results (a
 coefficient vector, k centres, a d x d covariance) reach the driver.
 """
