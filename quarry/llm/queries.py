@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, licenses, mixture
+from quarry.llm import decontaminate, licenses, mixture, token_counts, token_store
+from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
+# Tokens beyond which a document does not fit into one training sequence.
+TOKEN_LIMIT = 2048
+END_ID = 1
+
+
+def word_tokenizer() -> str:
+    """The vocabulary file of the lower-casing word tokenizer, in the folder $TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the training mix takes of every document, with its source's size and target."""
@@ -32,3 +44,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is too long for one sequence."""
+    counts = token_counts.token_counts(
+        read_table(spark, data_dir, "documents"), word_tokenizer(), fresh_dir(spark, "token-counts"), by_word=True
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def store_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write the token ids of ``documents`` as binary shards and read every document back by key."""
+    path = fresh_dir(spark, "token-store")
+    token_store.write_store(documents, path, word_tokenizer(), END_ID, by_word=True)
+    found = token_store.read_documents(spark, path, token_store.keys_of(documents))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in the token store."""
+    return store_tokens(spark, read_table(spark, data_dir, "documents"))
