@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, licenses, mixture, token_counts, token_store
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, token_counts, token_store
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -65,3 +65,24 @@ def store_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids in the token store."""
     return store_tokens(spark, read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited text, and how alike they are.
+
+    ``n_near`` counts the other documents within the fingerprint radius, for every hundredth doc_id.
+    """
+    prints = fingerprints.fingerprint_with_edit(read_table(spark, data_dir, "documents")).checkpoint()
+    asked = F.col("doc_id") % 100 == 0
+    near = fingerprints.count_near(prints, prints.where(asked))
+    text = lambda high, low: F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
+    return prints.join(near, ["high", "low"], "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        text("high", "low").alias("fingerprint"),
+        text("edited_high", "edited_low").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+        F.when(asked, F.col("n_near") - 1).alias("n_near"),
+    )
