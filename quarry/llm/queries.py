@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, licenses, mixture, token_counts, token_store
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, personal_data, token_counts, token_store
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_next",
         F.when(asked, F.col("n_near") - 1).alias("n_near"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, plain and disguised, as spans of its text."""
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
