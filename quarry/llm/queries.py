@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, licenses, mixture, personal_data, token_counts, token_store
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, personal_data, token_counts, token_store, toxicity
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 # Tokens beyond which a document does not fit into one training sequence.
 TOKEN_LIMIT = 2048
 END_ID = 1
+# Score from which a document counts as toxic.
+TOXIC_FROM = 0.7
 
 
 def word_tokenizer() -> str:
@@ -91,3 +93,24 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, plain and disguised, as spans of its text."""
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from learning: every third one, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with their toxicity, learned from the labels that are not held out."""
+    return toxicity.score(documents, toxicity.learn(documents, labels.where(~held_out(F.col("doc_id")))))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a held-out third."""
+    scored = with_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
