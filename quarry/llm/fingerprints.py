@@ -19,53 +19,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.hashing import batches_of, mixed, run_hashes, word_hashes
 from quarry.session import checkpoint_root
 
 TERM_WORDS = 3
 RADIUS = 6
-# Words whose votes are added up at a time.
-CHUNK = 200_000
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
 
 
 def simhash(texts: Sequence[str]) -> np.ndarray:
     """The fingerprint of each text as two unsigned 64-bit halves; zeros for one without words.
 
-    Words are white-space separated and compared in lower case. A text of fewer than three words
-    is one term.
+    A text of fewer than three words is one term.
     """
     prints = np.zeros((len(texts), 2), np.uint64)
-    begin = 0
-    while begin < len(texts):
-        parts, held = [], 0
-        while begin + len(parts) < len(texts) and held < CHUNK:
-            parts.append(texts[begin + len(parts)].lower().split())
-            held += len(parts[-1])
-        sizes = np.array([len(p) for p in parts])
-        if held:
-            hashes = pd.util.hash_array(np.array([w for p in parts for w in p], object))
-            # Terms run over the end of a text into the next; those are masked out.
-            padded = np.concatenate([hashes, np.zeros(TERM_WORDS - 1, np.uint64)])
-            last = np.repeat(np.cumsum(sizes), sizes)
-            at = np.arange(held)
-            terms = np.zeros(held, np.uint64)
-            for k in range(TERM_WORDS):
-                inside = at + k < last
-                terms = terms * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, padded[k : k + held], np.uint64(0))
-            whole = (at + TERM_WORDS <= last) | (at == last - np.repeat(sizes, sizes))
-            bits = np.unpackbits(np.stack([_mixed(terms), _mixed(terms + np.uint64(1))], 1).view(np.uint8), axis=1)
-            bits[~whole] = 0
+    for part in batches_of(texts):
+        terms, sizes = run_hashes(*word_hashes(texts[part]), TERM_WORDS)
+        if len(terms):
+            bits = np.unpackbits(np.stack([terms, mixed(terms + np.uint64(1))], 1).view(np.uint8), axis=1)
             filled = np.flatnonzero(sizes)
-            starts = (np.cumsum(sizes) - sizes)[filled]
-            votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-            n_terms = np.add.reduceat(whole, starts, dtype=np.int32)
-            prints[begin + filled] = np.packbits(votes * 2 > n_terms[:, None], axis=1).view(np.uint64)
-        begin += len(parts)
+            votes = np.add.reduceat(bits, (np.cumsum(sizes) - sizes)[filled], axis=0, dtype=np.int32)
+            prints[part.start + filled] = np.packbits(votes * 2 > sizes[filled, None], axis=1).view(np.uint64)
     return prints
 
 

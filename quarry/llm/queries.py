@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, licenses, mixture, personal_data, token_counts, token_store, toxicity
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, token_counts, token_store, toxicity
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -114,3 +114,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and the number of its links."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
