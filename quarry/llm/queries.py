@@ -105,6 +105,12 @@ def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return toxicity.score(documents, toxicity.learn(documents, labels.where(~held_out(F.col("doc_id")))))
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that do not count as toxic, with the columns they came with."""
+    scored = with_toxicity(documents, labels)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*documents.columns)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned without the labels of a held-out third."""
     scored = with_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
