@@ -28,6 +28,8 @@ def _byte_values() -> np.ndarray:
 
 
 BYTE_VALUES = _byte_values()
+# The same for texts that are compared byte by byte.
+ALL_BYTE_VALUES = np.random.default_rng(8).integers(1, 2**63, 256).astype(np.uint64)
 
 
 def _powers(factor: np.uint64, n: int) -> np.ndarray:
@@ -79,6 +81,16 @@ def run_hashes(hashes: np.ndarray, n_words: np.ndarray, length: int) -> tuple[np
     return mixed(runs[kept]), np.where(n_words > 0, np.maximum(n_words - length + 1, 1), 0)
 
 
+def polynomial_sums(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any piece of ``data`` follows.
+
+    The polynomial of the bytes from a to b is ``(sums[b] - sums[a]) * inverses[a]``.
+    """
+    values = ALL_BYTE_VALUES[np.frombuffer(data, np.uint8)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_FACTOR, len(values)), dtype=np.uint64)])
+    return sums, _powers(_INVERSE, len(values) + 1)
+
+
 def batches_of(texts: Sequence[str], characters: int = 1_000_000) -> list[slice]:
     """Slices of consecutive texts of about so many characters, a longer text alone."""
     slices, begin, held = [], 0, 0

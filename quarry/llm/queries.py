@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, token_counts, token_store, toxicity
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, repeats, token_counts, token_store, toxicity
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -125,3 +125,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, and the number of its links."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand elsewhere too."""
+    left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
