@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files quarry.zip -m quarry quotes.yearly_close_mean /data/tables /data/out/yearly
+    spark-submit --py-files quarry.zip quarry/__main__.py quotes.yearly_close_mean /data/tables /data/out/yearly
     python -m quarry movies.rating_stats /data/tables /data/out/stats
     python -m quarry quotes.peak_high_day /data/tables --explain
 

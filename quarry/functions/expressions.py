@@ -32,8 +32,13 @@ def is_prime(c: Column) -> Column:
     """
     n = c.cast("long")
     limit = F.floor(F.sqrt(n.cast("double"))).cast("long") + F.lit(1)
+    # Candidates come in blocks, so that a large number never needs one long array.
+    width = 1 << 16
     has_odd_divisor = F.exists(
-        F.sequence(F.lit(3).cast("long"), limit, F.lit(2).cast("long")), lambda d: n % d == 0
+        F.sequence(F.lit(3).cast("long"), limit, F.lit(width).cast("long")),
+        lambda start: F.exists(
+            F.sequence(start, F.least(start + (width - 2), limit), F.lit(2).cast("long")), lambda d: n % d == 0
+        ),
     )
     return (
         F.when(n.isNull(), F.lit(None).cast("boolean"))
@@ -78,7 +83,8 @@ def guarded_corr(a: Column, b: Column) -> Column:
     rounding in the last bit.
     """
     r = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # greatest() and least() skip nulls, so an undefined value must not reach them.
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def month_start(c: Column) -> Column:

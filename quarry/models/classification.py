@@ -69,7 +69,11 @@ def fit_persisted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the training rows cached for the fit's many passes, then release them."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline.fit(train)
+        model = pipeline.fit(train)
+        last = model.stages[-1]
+        if last.summary.totalIterations >= last.getMaxIter():
+            raise RuntimeError(f"the model did not converge within {last.getMaxIter()} iterations")
+        return model
     finally:
         train.unpersist()
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 KMEANS_MAX_ITER = 500
 
 
-def fit_kmeans(df: DataFrame, features: str, k: int, seed: int) -> KMeansModel:
+def fit_kmeans(df: DataFrame, features: str, k: int, seed: int, max_iter: int = KMEANS_MAX_ITER) -> KMeansModel:
     """k-means|| start, then Lloyd iterations until no centre moves (tol 0)."""
     km = KMeans(
         k=k, seed=seed, featuresCol=features, predictionCol="_raw_cluster",
-        maxIter=KMEANS_MAX_ITER, tol=0.0, distanceMeasure="euclidean",
+        maxIter=max_iter, tol=0.0, distanceMeasure="euclidean",
     )
-    return km.fit(df)
+    model = km.fit(df)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge within {max_iter} iterations")
+    return model
 
 
 def _lookup(values: Sequence[float], index: Column) -> Column:

@@ -26,7 +26,9 @@ def batches_by(df: DataFrame, value: Column, n_batches: int) -> list[DataFrame]:
     arrival order can skip row groups outside the range.
     """
     cuts = cut_points(df, value, n_batches)
-    v = value.cast("double")
+    # Evaluated once per row: a row counter evaluated per condition would count differently in each.
+    placed = df.withColumn("_placed", value.cast("double"))
+    v = F.col("_placed")
     bounds = [None, *cuts, None]
     parts = []
     for lo, hi in zip(bounds, bounds[1:]):
@@ -35,7 +37,7 @@ def batches_by(df: DataFrame, value: Column, n_batches: int) -> list[DataFrame]:
             cond = cond & (v >= F.lit(lo))
         if hi is not None:
             cond = cond & (v < F.lit(hi))
-        parts.append(df.where(cond))
+        parts.append(placed.where(cond).drop("_placed"))
     return parts
 
 

@@ -167,8 +167,8 @@ def libsvm_load(spark: SparkSession, data_dir: str) -> DataFrame:
         idx, vals = nonzero_entries(F.col("features"))
         parts.append(
             back.select(
-                # The name comes back from a folder name; keep it text whatever it looks like.
-                F.col("collection").cast("string").alias("collection"), "label",
+                # Spark would read a folder name such as 007 back as a number.
+                F.lit(name).alias("collection"), "label",
                 F.lit(size).cast("int").alias("size"),
                 idx.cast("array<int>").alias("indices"), vals.alias("values"),
             )
