@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import AD_VISIT_SCHEMA
-from quarry.streaming.sinks import UpdateLog, run_to_end, update_sink
+from quarry.streaming.sinks import UpdateLog, file_limit, run_to_end, update_sink
 
 HOUR_KEY = ["window_start"]
 RESULT_SCHEMA = "window_start TIMESTAMP_NTZ, n_visits BIGINT, n_clicks BIGINT, click_rate DOUBLE"
 
 
-def _visits(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> DataFrame:
+def _visits(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     return (
         spark.readStream.schema(AD_VISIT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .parquet(source_dir)
         .select("visit_id", "visit_ts", "clicked_on_ad")
     )
@@ -43,7 +43,7 @@ def _hourly(visits: DataFrame) -> DataFrame:
 
 
 def hourly_clicks_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ):
     """Start the exact hourly query; every visit_id ever seen is remembered."""
     unique = _visits(spark, source_dir, max_files_per_trigger).dropDuplicates(["visit_id"])
@@ -51,7 +51,7 @@ def hourly_clicks_stream(
     return (
         _hourly(unique)
         .writeStream.outputMode("update")
-        .foreachBatch(update_sink(log))
+        .foreachBatch(update_sink(log, checkpoint_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -72,7 +72,7 @@ def watermarked_clicks_stream(
     table_dir: str,
     checkpoint_dir: str,
     lateness: str = "2 hours",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the bounded-state hourly query; each hour is appended once it is final.
 

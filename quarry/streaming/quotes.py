@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.tables import QUOTE_SCHEMA
-from quarry.streaming.sinks import drop_repeats_within, run_to_end
+from quarry.streaming.sinks import drop_repeats_within, file_limit, run_to_end
 
 BAR_KEY = ["ticker", "trade_date", "loaded_at"]
 
@@ -24,7 +24,7 @@ def ingest_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     max_lateness: str | None = None,
 ):
     """Start the ingest query; it processes the files present, then stops.
@@ -38,7 +38,7 @@ def ingest_stream(
     """
     bars = (
         spark.readStream.schema(QUOTE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .parquet(source_dir)
         .select(*QUOTE_SCHEMA.fieldNames())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import RATING_SCHEMA
-from quarry.streaming.sinks import UpdateLog, drop_repeats_within, run_to_end, update_sink
+from quarry.streaming.sinks import UpdateLog, drop_repeats_within, file_limit, run_to_end, update_sink
 
 DAY_KEY = ["movie_id", "rating_date"]
 RESULT_SCHEMA = "movie_id BIGINT, rating_date DATE, n_ratings BIGINT, sum_rating DOUBLE, avg_rating DOUBLE"
@@ -45,13 +45,13 @@ def daily_counts_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     max_lateness: str | None = None,
 ):
     """Start the query over the files present; it stops when it has caught up."""
     ratings = (
         spark.readStream.schema(RATING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .parquet(source_dir)
         .select(*RATING_SCHEMA.fieldNames())
     )
@@ -59,7 +59,7 @@ def daily_counts_stream(
     return (
         daily_counts(ratings, max_lateness)
         .writeStream.outputMode("update")
-        .foreachBatch(update_sink(log))
+        .foreachBatch(update_sink(log, checkpoint_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators.latest import latest_per_key
 
 BATCH_COLUMN = "batch_id"
-_BATCH = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
+_BATCH = re.compile(r"^batch-(\d+)-([0-9a-f]+)-[0-9a-f]+$")
 _FOLDED = re.compile(r"^folded-(\d+)-[0-9a-f]+$")
 
 
@@ -21,9 +22,12 @@ class UpdateLog:
     """The changing result of an aggregating stream, kept as one folder per micro-batch.
 
     Each micro-batch in update mode carries the new value of every group
-    it changed.  ``write`` stores those rows under the batch's number; a
-    batch that Spark replays after a failure finds its folder already
-    committed and writes nothing, so each batch lands exactly once.
+    it changed.  ``write`` stores those rows under the batch's number and
+    the id of the streaming query; a batch that Spark replays after a
+    failure finds its folder already committed and is run without being
+    written, so each batch lands exactly once.  A query that starts on a new
+    checkpoint numbers its batches from 0 again, so it may not continue the
+    log of another query.
     ``read`` keeps, for each key, the row of the newest batch.  Writing
     costs the size of the micro-batch, whatever the size of the result;
     ``fold`` writes the current result as one folder so that reads start
@@ -35,8 +39,8 @@ class UpdateLog:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _committed(self, pattern: re.Pattern = _BATCH) -> dict[int, str]:
-        """Committed folders matching ``pattern``, by batch number."""
+    def _committed(self, pattern: re.Pattern = _BATCH, names: str = "*") -> dict[int, str]:
+        """Committed folders called like ``names`` and matching ``pattern``, by batch number."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -44,18 +48,26 @@ class UpdateLog:
         if not fs.exists(root):
             return {}
         found = {}
-        for status in fs.listStatus(root):
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, names)):
             m = pattern.match(status.getPath().getName())
             if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found[int(m.group(1))] = status.getPath().toString()
         return found
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed():
+    def refuse_other_query(self, query_id: str) -> None:
+        """Raise if the log holds batches of a query with another checkpoint."""
+        others = {p for p in self._committed().values() if f"-{query_id}-" not in p}
+        if others:
+            raise ValueError(f"{self.path} was written under another checkpoint; start a new table")
+
+    def write(self, batch: DataFrame, batch_id: int, query_id: str = "0") -> None:
+        if self._committed(names=f"batch-{batch_id:012d}-{query_id}-*"):
+            # Spark needs the batch to run, or its state would lack a version.
+            batch.write.format("noop").mode("overwrite").save()
             return
         # A fresh folder per attempt: an attempt that died part way is left
         # uncommitted and ignored, never overwritten.
-        target = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        target = f"{self.path}/batch-{batch_id:012d}-{query_id}-{uuid.uuid4().hex}"
         tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         tagged.write.mode("errorifexists").parquet(target)
 
@@ -106,15 +118,30 @@ def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, laten
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
 
 
-def update_sink(log: UpdateLog, fold_every: int = 100) -> Callable[[DataFrame, int], None]:
+def file_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Source options for a limit on the files of one micro-batch; none by default."""
+    return {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+
+
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark keeps in a streaming query's checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"].replace("-", "")
+
+
+def update_sink(log: UpdateLog, checkpoint_dir: str | None = None, fold_every: int = 100) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch's changed groups to ``log``.
 
     Every ``fold_every`` batches the log is folded, so a read never has to
     combine more than that many batch folders with the newest fold.
     """
 
+    started = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        if not started:
+            started.append(query_id(log.spark, checkpoint_dir) if checkpoint_dir else "0")
+            log.refuse_other_query(started[0])
+        log.write(batch, batch_id, started[0])
         if fold_every > 0 and batch_id % fold_every == fold_every - 1:
             log.fold()
 
