@@ -17,6 +17,8 @@ a view named ``daily_quotes``; the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from quarry.operators.batches import batches_by
 from quarry.operators.merge import KeyedTable
 from quarry.operators.stats import column_profile, schema_rows
 from quarry.session import checkpoint_root, fresh_dir
-from quarry.sources.csv_io import read_csv_raw, write_csv
+from quarry.sources.csv_io import read_csv_inferred, read_csv_raw, write_csv
 from quarry.sources.tables import QUOTE_SCHEMA, read_table, table_path
 
 BAR_KEY = ["ticker", "trade_date"]
@@ -460,6 +462,28 @@ SELECT * FROM daily_quotes WHERE (close > 480 OR volume < 1000000) AND NOT (open
 """
 
 
+# Filters as a user types them, for the job below.
+FILTER_TEXTS = ("Close > 480", "Close <480 AND High < 480", "High = 484.40", "Close < 600")
+
+
+def filter_sql_text(spark: SparkSession, data_dir: str, conditions: Sequence[str] = FILTER_TEXTS) -> DataFrame:
+    """Stored rows that meet conditions given as SQL text, once for each condition they meet.
+
+    All conditions are tested in one scan.  An unknown condition, one that compares with null, is
+    not met.
+    """
+    met = F.array_compact(F.array(*[F.when(F.expr(f"({c})"), F.lit(c)) for c in conditions]))
+    return load_quotes(spark, data_dir).select(F.explode(met).alias("filter_text"), "*")
+
+
+FILTER_SQL_TEXT_SQL = """
+SELECT 'Close > 480' AS filter_text, * FROM daily_quotes WHERE close > 480
+UNION ALL SELECT 'Close <480 AND High < 480', * FROM daily_quotes WHERE close < 480 AND high < 480
+UNION ALL SELECT 'High = 484.40', * FROM daily_quotes WHERE high = 484.40::DOUBLE
+UNION ALL SELECT 'Close < 600', * FROM daily_quotes WHERE close < 600
+"""
+
+
 def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` stored rows by ticker, trade_date and loaded_at (a distributed top-n)."""
     return load_quotes(spark, data_dir).orderBy("ticker", "trade_date", "loaded_at").limit(n)
@@ -572,6 +596,18 @@ def csv_raw_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_raw(spark, path)
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars exported as CSV with a header and read back with inferred types."""
+    path = f"{fresh_dir(spark, 'quote-csv')}/bars"
+    write_csv(load_quotes(spark, data_dir), path, header=True)
+    bars = read_csv_inferred(spark, path)
+    # A column without any value has no type to infer and comes back as text.
+    return bars.select(*[F.col(f.name).cast(f.dataType) for f in QUOTE_SCHEMA.fields])
+
+
+CSV_INFERRED_LOAD_SQL = "SELECT * FROM daily_quotes"
+
+
 # Jobs over the valid current bars, and over all current bars, by name.
 VALID_BAR_JOBS = {
     "yearly_close_mean": yearly_close_mean,

@@ -15,11 +15,16 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# An unquoted empty field reads as null anyway; naming no other text keeps a quoted one as ''.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001"}
+
 CORRUPT_COLUMN = "_malformed_record"
 
 
@@ -34,7 +39,7 @@ def write_csv(df: DataFrame, path: str, header: bool) -> None:
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read header-less CSV with no schema: every field a string, columns ``_c0``, ``_c1``, ..."""
-    return spark.read.options(**CSV_OPTIONS).option("header", False).csv(path)
+    return spark.read.options(**READ_OPTIONS).option("header", False).csv(path)
 
 
 def read_csv_typed(
@@ -51,7 +56,7 @@ def read_csv_typed(
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     df = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", multi_line)
@@ -67,10 +72,24 @@ def read_csv_typed(
     return df.drop(CORRUPT_COLUMN)
 
 
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header, inferring types and checking every record's width.
+
+    Whole numbers become BIGINT, and times stay wall-clock times whatever the session's time zone.
+    """
+    inferred = (
+        spark.read.options(**READ_OPTIONS).option("header", True).option("inferSchema", True)
+        .option("multiLine", multi_line).csv(path).schema
+    )
+    wider = {T.IntegerType(): T.LongType(), T.TimestampType(): T.TimestampNTZType()}
+    schema = T.StructType([T.StructField(f.name, wider.get(f.dataType, f.dataType)) for f in inferred.fields])
+    return read_csv_typed(spark, path, schema, multi_line)
+
+
 def _header_names(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
     """Names on the header line of the CSV files under ``path``."""
     first = (
-        spark.read.options(**CSV_OPTIONS).option("header", False).option("multiLine", multi_line)
+        spark.read.options(**READ_OPTIONS).option("header", False).option("multiLine", multi_line)
         .csv(path).limit(1).collect()
     )
     return list(first[0]) if first else []
@@ -117,14 +136,14 @@ def read_csv(
     if leading_index is None:
         if schema is None:
             schema = (
-                spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True)
+                spark.read.options(**READ_OPTIONS).option("header", True).option("inferSchema", True)
                 .option("multiLine", multi_line).csv(path).schema
             )
         return read_csv_typed(spark, path, schema, multi_line)
     names = [leading_index] + _header_names(spark, path, multi_line)
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = (
-        spark.read.options(**CSV_OPTIONS).option("header", True).option("enforceSchema", True)
+        spark.read.options(**READ_OPTIONS).option("header", True).option("enforceSchema", True)
         .option("multiLine", multi_line).option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .schema(T.StructType(list(as_text.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())]))
