@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
 import numpy as np
 
 # Words whose ids a worker keeps; it starts afresh when there are more.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
+CLOSING = ".,!?;:"
 # Python's split() also splits at these, which are no white space to the tokenizer libraries.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -53,13 +55,15 @@ class TextEncoder:
     """Ids of whole texts, without begin, end or other added special tokens.
 
     With ``by_word`` each white-space separated word is encoded once and its ids are reused. This
-    is exact for tokenizers that drop white space and never join what stands on both sides of it.
+    is exact for tokenizers that drop white space, ignore the case of A-Z, and never join what stands
+    on both sides of white space or a word with the punctuation that closes it.
     """
 
     def __init__(self, path: str, by_word: bool) -> None:
         self._encode = _encoder(path)
         self._by_word = by_word
         self._ids: dict[str, bytes] = {}
+        self._plain_ids: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -70,12 +74,24 @@ class TextEncoder:
     def _word_ids(self, words: list[str]) -> bytes:
         if len(self._ids) > KEPT_WORDS:
             self._ids.clear()
-        known = self._ids
-        if new := list(set(words).difference(known)):
-            known.update((w, np.asarray(ids, "<u4").tobytes()) for w, ids in zip(new, self._encode(new)))
+        if len(self._plain_ids) > KEPT_WORDS:
+            self._plain_ids.clear()
+        known, plain = self._ids, self._plain_ids
+        if new := {w: _without_closing(w) for w in set(words).difference(known)}:
+            unseen = list({part for parts in new.values() for part in parts}.difference(plain))
+            plain.update((w, array("I", ids).tobytes()) for w, ids in zip(unseen, self._encode(unseen)))
+            known.update((w, plain[core] + plain[tail] if tail else plain[core]) for w, (core, tail) in new.items())
         return b"".join([known[w] for w in words])
 
 
+def _without_closing(word: str) -> tuple[str, str]:
+    """A word in the form in which it is encoded, and the punctuation that closes it."""
+    core = word.rstrip(CLOSING)
+    if not core or not core[-1].isalnum():
+        return word, ""
+    return core.lower() if core.isascii() and core.isalnum() else core, word[len(core) :]
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str, by_word: bool) -> TextEncoder:
     """The worker's encoder for this vocabulary file, loaded once."""
