@@ -31,7 +31,7 @@ ROWS = 7
 SIMILARITY = 0.8
 RECALL = 0.999
 # Sets in a block, and columns of the matrices in which blocks are compared.
-BLOCK_SETS = 1000
+BLOCK_SETS = 500
 COLUMNS = 4096
 
 
@@ -82,13 +82,17 @@ def sketch(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = gram_sets(batch["text"].fillna("").tolist())
-            filled = [i for i, s in enumerate(sets) if len(s)]
-            if filled:
+            batch = batch.assign(text=batch["text"].fillna(""))
+            # A part at a time, so that long texts do not pile up in a worker's memory.
+            for part in batches_of(batch["text"].tolist()):
+                ids, sets = batch["doc_id"].iloc[part].to_numpy(), gram_sets(batch["text"].iloc[part].tolist())
+                filled = [i for i, s in enumerate(sets) if len(s)]
+                if not filled:
+                    continue
                 sets = [sets[i] for i in filled]
                 yield pd.DataFrame(
                     {
-                        "doc_id": batch["doc_id"].iloc[filled].to_numpy(),
+                        "doc_id": ids[filled],
                         "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                         "n_grams": [len(s) for s in sets],
                         "bands": list(band_hashes(sets, bands).view(np.int64)),
