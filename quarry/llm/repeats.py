@@ -5,14 +5,12 @@ not, starts with the same bytes. Comparing all places with each other would mean
 suffix of the corpus in one place. Instead each place is assigned to an anchor, the piece of text
 within its passage whose hash is smallest. Equal passages have equal anchors at the same distance,
 so only the places of one anchor have to be compared. Neighbouring places that share an anchor form
-a fragment. Equal fragments are counted by their digest; where fragments of one anchor differ,
-their places are sorted by the text that follows, as in a suffix array, and each is compared with
-its neighbour there.
+a fragment. Equal fragments are counted by their hash; where fragments of one anchor differ, their
+places are sorted by a hash of the passage that follows and each is compared with its neighbour.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +24,19 @@ from quarry.session import checkpoint_root, fresh_dir
 LENGTH = 200
 # Bytes of an anchor.
 ANCHOR = 24
+# Differing fragments that are compared in one task; those of an anchor with more are spread by passage.
+TASK_FRAGMENTS = 20_000
 
 
 def fragments(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The fragments of texts that stand behind each other in ``data`` and end at ``ends``.
 
-    Returns the first and last place of each fragment, its anchor's hash and two hashes of its text.
+    Returns the first and last place of each fragment, its anchor's hash and a hash of its text.
     """
     sums, inverses = polynomial_sums(data)
     span = length - ANCHOR + 1
     if len(data) < length:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(4))
     anchors = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverses[: len(data) - ANCHOR + 1])
     # The lower bits hold the place, so that the first of equal anchors wins.
     least = (anchors & ~np.uint64(2**28 - 1)) | np.arange(len(anchors), dtype=np.uint64)
@@ -52,29 +52,36 @@ def fragments(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, .
     begins = np.flatnonzero(valid & (np.diff(at, prepend=-1) != 0) | valid & ~np.concatenate([[False], valid[:-1]]))
     stops = np.flatnonzero(valid & (np.diff(at, append=-1) != 0) | valid & ~np.concatenate([valid[1:], [False]]))
     text = (sums[stops + length] - sums[begins]) * inverses[begins]
-    other = text ^ mixed(anchors[at[begins]] + (at[begins] - begins).astype(np.uint64) * np.uint64(1 << 20) + (stops - begins).astype(np.uint64))
-    return begins, stops, anchors[at[begins]].view(np.int64), mixed(text).view(np.int64), mixed(other).view(np.int64)
+    return begins, stops, anchors[at[begins]].view(np.int64), mixed(text).view(np.int64)
 
 
-FRAGMENTS = "content binary, anchor long, high long, low long, first long, last long"
-COMPARED = "high long, low long, first long, last long"
+def passages(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every place with ``length`` bytes to come: its text's number, its position, the hash of these bytes."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    sums, inverses = polynomial_sums(b"".join(texts))
+    n_places = np.maximum(sizes - length + 1, 0)
+    owner = np.repeat(np.arange(len(sizes)), n_places)
+    place = np.arange(len(owner)) - (np.cumsum(n_places) - n_places)[owner]
+    at = (np.cumsum(sizes) - sizes)[owner] + place
+    return owner, place, mixed((sums[at + length] - sums[at]) * inverses[at]).view(np.int64)
 
 
-def _runs(places: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive numbers in ``places``, which ascend."""
-    cuts = np.flatnonzero(np.diff(places) != 1) + 1
-    return [(int(p[0]), int(p[-1])) for p in np.split(places, cuts) if len(p)]
+def repeated_runs(texts: list[bytes], anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of places whose passage also starts elsewhere in ``texts``: text number, first and last place."""
+    owner, place, passage = passages(texts, length)
+    order = np.argsort(passage)
+    same = (np.diff(passage[order]) == 0) & (np.diff(anchors[owner[order]]) == 0)
+    shared = np.zeros(len(order) + 1, bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    # A run ends with its text; the last entry closes the last run.
+    begins_text = np.append(place == 0, True)
+    first = np.flatnonzero(shared & (begins_text | ~np.roll(shared, 1)))
+    last = np.flatnonzero(shared[:-1] & (begins_text[1:] | ~shared[1:]))
+    return owner[first], place[first], place[last]
 
 
-def repeated_places(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """For each text, the places whose next ``length`` bytes also start a place of another text."""
-    suffixes = sorted((t[i : i + length], n, i) for n, t in enumerate(texts) for i in range(len(t) - length + 1))
-    found: list[set[int]] = [set() for _ in texts]
-    for (a, n, i), (b, m, j) in zip(suffixes, suffixes[1:]):
-        if a == b:
-            found[n].add(i)
-            found[m].add(j)
-    return [_runs(np.array(sorted(f), int)) for f in found]
+FRAGMENTS = "content binary, anchor long, piece long, first int, last int"
+RANGES = "anchor long, piece long, from int, to int"
 
 
 def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -88,11 +95,11 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for part in batches_of(texts):
                 data = [t.encode() for t in texts[part]]
                 ends = np.cumsum([len(d) for d in data])
-                begins, stops, *hashes = fragments(b"".join(data), ends, length)
+                begins, stops, anchors, pieces = fragments(b"".join(data), ends, length)
                 owner = np.searchsorted(ends, begins, side="right")
                 offset = (ends - [len(d) for d in data])[owner] if len(owner) else owner
                 yield pd.DataFrame(
-                    {"content": batch["content"].to_numpy()[part][owner], **dict(zip(("anchor", "high", "low"), hashes)), "first": begins - offset, "last": stops - offset}
+                    {"content": batch["content"].to_numpy()[part][owner], "anchor": anchors, "piece": pieces, "first": begins - offset, "last": stops - offset}
                 )
 
     texts = documents.select(F.unhex(F.md5("text")).alias("content"), "text").where(F.octet_length("text") >= length)
@@ -100,28 +107,38 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts.mapInPandas(cut, FRAGMENTS).write.parquet(path)
     pieces = spark.read.parquet(path)
 
-    alike = pieces.groupBy("anchor", "high", "low").agg(
+    alike = pieces.groupBy("anchor", "piece").agg(
         F.count("*").alias("n"), F.min(F.struct("content", "first", "last")).alias("example")
     )
     variants = alike.withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 OR variants > 1").checkpoint()
-    whole = variants.where("n > 1").select("high", "low", F.lit(0).cast("long").alias("first"), (F.col("example.last") - F.col("example.first")).alias("last"))
+    whole = variants.where("n > 1").select("anchor", "piece", F.lit(0).alias("from"), (F.col("example.last") - F.col("example.first")).alias("to"))
 
-    differing = variants.where("variants > 1").select("anchor", "high", "low", "example.*")
-    wanted = differing.groupBy("content").agg(F.collect_list(F.struct("anchor", "high", "low", "first", "last")).alias("pieces"))
+    differing = variants.where("variants > 1").select("anchor", "piece", "variants", "example.*")
+    n_tasks = differing.count() // TASK_FRAGMENTS + 1
+    wanted = differing.groupBy("content").agg(F.collect_list(F.struct("anchor", "piece", "variants", "first", "last")).alias("wanted"))
     # Equal texts are read once.
-    with_text = texts.join(wanted, "content").select(
-        F.explode("pieces").alias("piece"), F.encode("text", "UTF-8").alias("data")
-    ).select("piece.*", F.expr("substring(data, cast(piece.first + 1 as int), cast(piece.last - piece.first as int) + {})".format(length)).alias("data"))
-    with_text = with_text.dropDuplicates(["anchor", "high", "low"])
+    with_text = texts.dropDuplicates(["content"]).join(wanted, "content").select(
+        F.explode("wanted").alias("wanted"), F.encode("text", "UTF-8").alias("data")
+    ).select("wanted.*", F.expr(f"substring(data, wanted.first + 1, wanted.last - wanted.first + {length})").alias("data"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ranges = repeated_places([bytes(d) for d in rows["data"]], length)
-        found = [(h, w, a, b) for h, w, r in zip(rows["high"], rows["low"], ranges) for a, b in r]
-        return pd.DataFrame(found, columns=["high", "low", "first", "last"])
+        owner, first, last = repeated_runs(rows["data"].tolist(), rows["anchor"].to_numpy(), length)
+        return rows[["anchor", "piece"]].iloc[owner].assign(**{"from": first, "to": last})
 
-    partly = with_text.groupBy("anchor").applyInPandas(compare, COMPARED)
-    ranges = whole.union(partly).select("high", "low", F.col("first").alias("from"), F.col("last").alias("to"))
-    placed = pieces.select("content", "high", "low", "first").join(ranges, ["high", "low"])
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            owner, place, passage = passages(batch["data"].tolist(), length)
+            yield batch[["anchor", "piece"]].iloc[owner].assign(place=place, passage=passage)
+
+    few = F.col("variants") <= TASK_FRAGMENTS
+    task = F.pmod(F.xxhash64("anchor"), F.lit(n_tasks)).alias("task")
+    partly = with_text.where(few).select(task, "anchor", "piece", "data").groupBy("task").applyInPandas(compare, RANGES)
+    ranges = whole.union(partly)
+    if not variants.where(~few).isEmpty():
+        places = with_text.where(~few).select("anchor", "piece", "data").mapInPandas(spread, "anchor long, piece long, place int, passage long")
+        shared = places.groupBy("anchor", "passage").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        ranges = ranges.union(places.join(shared, ["anchor", "passage"]).select("anchor", "piece", "place", "place"))
+    placed = pieces.select("content", "anchor", "piece", "first").join(ranges, ["anchor", "piece"])
     return placed.select("content", F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")).alias("range")).groupBy(
         "content"
     ).agg(F.collect_set("range").alias("ranges"))

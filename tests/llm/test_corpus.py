@@ -60,7 +60,9 @@ def test_links_of_a_group_larger_than_a_block(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(i, 0, n) for i, n in enumerate(links)]
 
 
-def test_repeats(docs, none):
+@pytest.mark.parametrize("task_fragments", [repeats.TASK_FRAGMENTS, 1])
+def test_repeats(docs, none, monkeypatch, task_fragments):
+    monkeypatch.setattr(repeats, "TASK_FRAGMENTS", task_fragments)
     texts = [(r[1] or "").encode() for r in ROWS]
     counts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = []
