@@ -20,10 +20,10 @@ from quarry.models.clustering import cluster_summary, kmeans_assign
 from quarry.models.reduction import project
 from quarry.models.splits import keyed_split
 from quarry.models.tuning import SearchResult, holdout_search
-from quarry.session import checkpoint_root, fresh_dir
+from quarry.session import fresh_dir
 from quarry.sources.libsvm import libsvm_line, nonzero_entries, read_libsvm, write_libsvm
 from quarry.sources.tables import read_table
-from quarry.sources.vectors import is_well_formed, problem, to_vector
+from quarry.sources.vectors import is_well_formed, problem, with_vectors
 
 SPLIT_SEED = 42
 SEARCH_SEED = 7
@@ -39,21 +39,10 @@ def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_points")
 
 
-def collection_vectors(
-    spark: SparkSession, data_dir: str, collection: str, materialise: bool = False
-) -> DataFrame:
-    """Well-formed points of one collection with a Spark ML vector in ``vec``.
-
-    With ``materialise`` the converted rows are checkpointed, so a model
-    that reads them several times (fit, then projection or assignment)
-    converts each vector once.
-    """
+def collection_vectors(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
+    """Well-formed points of one collection with a Spark ML vector in ``vec``."""
     p = load_points(spark, data_dir).where(F.col("collection") == F.lit(collection))
-    out = p.where(is_well_formed("features")).withColumn("vec", to_vector("features"))
-    if materialise:
-        checkpoint_root(spark)
-        out = out.checkpoint()
-    return out
+    return with_vectors(p.where(is_well_formed("features")), fresh_dir(spark, "vectors"))
 
 
 # ---------------------------------------------------------------- regression search
@@ -106,7 +95,7 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_two(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Converged k-means on the three-feature collection: centres, sizes and cost."""
-    pts = collection_vectors(spark, data_dir, "clusters", materialise=True)
+    pts = collection_vectors(spark, data_dir, "clusters")
     arr = vector_to_array(F.col("vec"))
     coords = pts.select("point_id", "vec", *[arr[i].alias(f"c{i}") for i in range(3)])
     assigned = kmeans_assign(coords, ["c0", "c1", "c2"], k, KMEANS_SEED, features="vec")
@@ -115,7 +104,7 @@ def kmeans_two(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 def digits_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Projections of the sparse digit vectors, uncentred, on their top ``k`` components."""
-    pts = collection_vectors(spark, data_dir, "digits", materialise=True)
+    pts = collection_vectors(spark, data_dir, "digits")
     names = [f"pc{i + 1}" for i in range(k)]
     return project(pts.select("point_id", "vec"), "vec", k, names).select("point_id", *names)
 

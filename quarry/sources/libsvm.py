@@ -8,7 +8,6 @@ pass it would otherwise make to find the length.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
 
 def nonzero_entries(vector: Column) -> tuple[Column, Column]:
     """(positions, values) of the non-zero entries of a vector, positions ascending."""
-    dense = vector_to_array(vector)
-    kept = F.filter(
-        F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0.0
-    )
+    parts = F.unwrap_udt(vector)
+    # A dense vector stores no positions.
+    positions = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, i: i))
+    kept = F.filter(F.arrays_zip(positions.alias("i"), parts["values"].alias("v")), lambda e: e["v"] != 0.0)
     return F.transform(kept, lambda e: e["i"]), F.transform(kept, lambda e: e["v"])

@@ -2,15 +2,19 @@
 
 The struct lists the non-zero positions (from 0) of a vector of length
 ``size``.  ``problem`` names what is wrong with a malformed one, and
-``to_vector`` turns a well-formed one into a Spark ML sparse vector for
+``with_vectors`` turns well-formed ones into Spark ML sparse vectors for
 the model fits.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+# How a sparse vector is marked in the storage layout of Spark ML vectors.
+SPARSE = 0
 
 _STRICTLY_ASCENDING = """
 CASE WHEN size({f}.indices) < 2 THEN true
@@ -42,22 +46,18 @@ def is_well_formed(features: str = "features") -> Column:
     return problem(features).isNull()
 
 
-def _converter():
-    """The per-row conversion, built as a closure so that Spark ships its code
-    to the Python workers by value: executors need pyspark, not this package."""
-
-    def sparse(s):
-        if s is None:
-            return None
-        return SparseVector(s["size"], s["indices"], s["values"])
-
-    return sparse
-
-
-# Arrow-batched: one small conversion per row, applied only after validation.
-_to_vector = F.udf(_converter(), VectorUDT(), useArrow=True)
+def with_vectors(points: DataFrame, path: str, features: str = "features", name: str = "vec") -> DataFrame:
+    """``points`` with a Spark ML sparse vector ``name`` made from each well-formed stored vector.
 
-
-def to_vector(features: str = "features") -> Column:
-    """A Spark ML sparse vector from a well-formed stored vector."""
-    return _to_vector(F.col(features))
+    A vector's own storage layout is a struct, so the rows are written to the
+    new folder ``path`` in that layout and read back as vectors.  No row passes
+    through Python, and a model that reads the rows several times reads files.
+    """
+    f = F.col(features)
+    layout = F.struct(
+        F.lit(SPARSE).cast("tinyint").alias("type"), f["size"].alias("size"),
+        f["indices"].alias("indices"), f["values"].alias("values"),
+    )
+    points.withColumn(name, F.when(f.isNotNull(), layout)).write.mode("errorifexists").parquet(path)
+    schema = StructType([*points.schema.fields, StructField(name, VectorUDT())])
+    return points.sparkSession.read.schema(schema).parquet(path)
