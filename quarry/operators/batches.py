@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +21,33 @@ def cut_points(df: DataFrame, value: Column, n_batches: int) -> list[float]:
     return sorted(set(cuts))
 
 
-def batches_by(df: DataFrame, value: Column, n_batches: int) -> list[DataFrame]:
-    """``df`` split into consecutive ranges of ``value``, in ascending order.
+def _ranges(df: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
+    """``df`` split at ``cuts``, each part from one cut up to but without the next."""
+    conditions = [F.lit(True)] * (len(cuts) + 1)
+    for i, cut in enumerate(cuts):
+        conditions[i] = conditions[i] & (value < cut)
+        conditions[i + 1] = conditions[i + 1] & (value >= cut)
+    return [df.where(c) for c in conditions]
 
-    Each batch is a range filter on the source, so a scan of data stored in
-    arrival order can skip row groups outside the range.
-    """
-    cuts = cut_points(df, value, n_batches)
+
+def batches_by(df: DataFrame, value: Column, n_batches: int) -> list[DataFrame]:
+    """``df`` split into consecutive ranges of ``value``, in ascending order."""
+    cuts = [F.lit(c) for c in cut_points(df, value, n_batches)]
     # Evaluated once per row: a row counter evaluated per condition would count differently in each.
     placed = df.withColumn("_placed", value.cast("double"))
-    v = F.col("_placed")
-    bounds = [None, *cuts, None]
-    parts = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v < F.lit(hi))
-        parts.append(placed.where(cond).drop("_placed"))
-    return parts
+    return [part.drop("_placed") for part in _ranges(placed, F.col("_placed"), cuts)]
+
+
+def batches_by_time(df: DataFrame, time_col: str, n_batches: int) -> list[DataFrame]:
+    """``df`` split into consecutive ranges of a stored time, in ascending order.
+
+    The bounds are compared with the column itself, so they reach the scan,
+    which skips row groups outside the range.
+    """
+    time = F.col(time_col)
+    cuts = cut_points(df, F.unix_micros(time.cast("timestamp")), n_batches)
+    kind = df.schema[time_col].dataType
+    return _ranges(df, time, [F.timestamp_micros(F.lit(int(c))).cast(kind) for c in cuts])
 
 
 def arrival_position() -> Column:

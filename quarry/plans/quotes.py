@@ -31,7 +31,7 @@ from quarry.functions.expressions import (
 )
 from quarry.operators.latest import first_per_key, latest_per_key
 from quarry.operators.sequences import any_true, balance_point
-from quarry.operators.batches import batches_by
+from quarry.operators.batches import batches_by_time
 from quarry.operators.merge import KeyedTable
 from quarry.operators.stats import column_profile, schema_rows
 from quarry.session import checkpoint_root, fresh_dir
@@ -565,7 +565,7 @@ def merge_quote_batches(
     # Buckets follow the trade month, so a batch of recent arrivals (with a
     # few late or corrected days) rewrites only the months it touches.
     table = KeyedTable(spark, table_dir, BAR_KEY, "loaded_at", bucket_of=month_start(F.col("trade_date")))
-    for batch in batches_by(quotes, F.unix_micros(F.col("loaded_at").cast("timestamp")), n_batches):
+    for batch in batches_by_time(quotes, "loaded_at", n_batches):
         table.merge(batch)
     return table.read().select(*BAR_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import AD_VISIT_SCHEMA
-from quarry.streaming.sinks import UpdateLog, file_limit, run_to_end, update_sink
+from quarry.streaming.sinks import UpdateLog, file_limit, run_to_end, state_on_disk, update_sink
 
 HOUR_KEY = ["window_start"]
 RESULT_SCHEMA = "window_start TIMESTAMP_NTZ, n_visits BIGINT, n_clicks BIGINT, click_rate DOUBLE"
@@ -48,14 +48,15 @@ def hourly_clicks_stream(
     """Start the exact hourly query; every visit_id ever seen is remembered."""
     unique = _visits(spark, source_dir, max_files_per_trigger).dropDuplicates(["visit_id"])
     log = UpdateLog(spark, table_dir, HOUR_KEY)
-    return (
-        _hourly(unique)
-        .writeStream.outputMode("update")
-        .foreachBatch(update_sink(log, checkpoint_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            _hourly(unique)
+            .writeStream.outputMode("update")
+            .foreachBatch(update_sink(log, checkpoint_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_hourly_clicks(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, **options) -> None:

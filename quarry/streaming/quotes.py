@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.tables import QUOTE_SCHEMA
-from quarry.streaming.sinks import drop_repeats_within, file_limit, run_to_end
+from quarry.streaming.sinks import drop_repeats_within, file_limit, run_to_end, state_on_disk
 
 BAR_KEY = ["ticker", "trade_date", "loaded_at"]
 
@@ -31,7 +31,7 @@ def ingest_stream(
 
     Without ``max_lateness`` every key ever written is remembered, so a
     resend is caught however late it comes; the state grows with the
-    table and belongs in a disk-backed (RocksDB) state store at scale.
+    table and is kept on disk.
     With ``max_lateness`` (e.g. '3 days') keys older than the watermark
     on loaded_at are forgotten and rows arriving later than that are
     dropped, which bounds the state.
@@ -46,13 +46,14 @@ def ingest_stream(
         unique = bars.dropDuplicates(BAR_KEY)
     else:
         unique = drop_repeats_within(bars, BAR_KEY, "loaded_at", max_lateness)
-    return (
-        unique.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start(table_dir)
-    )
+    with state_on_disk(spark):
+        return (
+            unique.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start(table_dir)
+        )
 
 
 def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, **options) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import RATING_SCHEMA
-from quarry.streaming.sinks import UpdateLog, drop_repeats_within, file_limit, run_to_end, update_sink
+from quarry.streaming.sinks import UpdateLog, drop_repeats_within, file_limit, run_to_end, state_on_disk, update_sink
 
 DAY_KEY = ["movie_id", "rating_date"]
 RESULT_SCHEMA = "movie_id BIGINT, rating_date DATE, n_ratings BIGINT, sum_rating DOUBLE, avg_rating DOUBLE"
@@ -56,14 +56,15 @@ def daily_counts_stream(
         .select(*RATING_SCHEMA.fieldNames())
     )
     log = UpdateLog(spark, table_dir, DAY_KEY)
-    return (
-        daily_counts(ratings, max_lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(update_sink(log, checkpoint_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            daily_counts(ratings, max_lateness)
+            .writeStream.outputMode("update")
+            .foreachBatch(update_sink(log, checkpoint_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, **options) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,27 @@ def file_limit(max_files_per_trigger: int | None) -> dict[str, int]:
     return {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB instead of executor memory.
+
+    A state store that the session names itself is left as it is, and a
+    query that continues from a checkpoint keeps the store it began with.
+    """
+    if spark.conf.get(STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
     """The id that Spark keeps in a streaming query's checkpoint folder."""
     return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"].replace("-", "")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions.expressions import guarded_corr, is_prime
 from quarry.models.clustering import fit_kmeans
-from quarry.operators.batches import arrival_position, batches_by
+from quarry.operators.batches import arrival_position, batches_by, batches_by_time
 from quarry.plans import quotes
 from quarry.session import fresh_dir
 from quarry.sources.csv_io import read_csv_typed, write_csv
 from quarry.streaming import ads
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("rows", [[(1.0, 2.0)], [(1.0, 2.0), (1.0, 3.0)], [(1.0, None), (2.0, None)]])
@@ -36,6 +37,13 @@ def test_batches_by_arrival_are_disjoint_and_complete(spark):
     assert sorted(parts) == list(range(1000))
 
 
+def test_batches_by_time_are_complete_and_filter_in_the_scan(spark):
+    stored = quotes.load_quotes(spark, data_dir("sf0.001"))
+    batches = batches_by_time(stored, "loaded_at", 4)
+    assert sum(b.count() for b in batches) == stored.count()
+    assert "GreaterThanOrEqual(loaded_at," in plan_of(batches[1]) and "LessThan(loaded_at," in plan_of(batches[1])
+
+
 def test_large_numbers_are_tested_for_primality(spark):
     n = [10**12 + 39, (2**31 - 1) * (2**31 - 1), 25, 49, 97, 2**61 - 2]
     df = spark.createDataFrame([(x,) for x in n], "n long")

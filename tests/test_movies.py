@@ -62,6 +62,7 @@ def test_als_predictions_and_summary(spark):
     s = movies.als_error_summary(spark, d).first()
     assert s.n_test == len(preds) and s.n_test == s.n_cold + s.n_scored
     assert 0 <= s.min_error <= s.mae <= s.max_error <= 4.5
+    assert math.isclose(s.mae, mae, rel_tol=1e-3)
 
 
 def test_dense_index_repeats_on_recomputation(spark):

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from quarry.plans import ads, housing, movies, passengers, quotes, sales, shop, tumour, wholesale
+from quarry.plans import ads, housing, movies, passengers, points, quotes, sales, shop, tumour, wholesale
 from tests.conftest import data_dir
 
 # Jobs whose plans are cheap to build (no model fitting or file writing before the result).
@@ -51,6 +51,10 @@ def test_deduplication_is_limited_before_the_shuffle(spark, job):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_vectors_are_built_without_python(spark):
+    assert "Python" not in plan_of(points.collection_vectors(spark, data_dir("sf0.001"), "digits"))
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     d = data_dir("sf0.001")
     plan = plan_of(quotes.filter_equal_high(spark, d))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.session import fresh_dir
 from quarry.sources.tables import AD_VISIT_SCHEMA, QUOTE_SCHEMA, RATING_SCHEMA
 from quarry.streaming import ads, quotes, ratings
+from quarry.streaming.sinks import STATE_STORE
 
 
 def _land(spark, rows, schema, folder):
@@ -30,6 +31,9 @@ def test_quote_ingest_drops_resends_across_a_restart(spark):
     quotes.run_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
     got = sorted(tuple(r) for r in quotes.read_ingested(spark, f"{work}/out").collect())
     assert got == sorted([a, b, c])
+    # The keys seen so far are kept on disk, and the session's own setting is as before.
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{work}/ck/offsets/0").agg(F.string_agg("value")).first()[0]
+    assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_daily_counts_take_late_rows_and_ignore_resends(spark):
