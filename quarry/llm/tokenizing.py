@@ -87,7 +87,8 @@ class TextEncoder:
 def _without_closing(word: str) -> tuple[str, str]:
     """A word in the form in which it is encoded, and the punctuation that closes it."""
     core = word.rstrip(CLOSING)
-    if not core or not core[-1].isalnum():
+    # Other letters may end in a combining mark once normalised, which is grouped with the punctuation.
+    if not core or not (core[-1].isascii() and core[-1].isalnum()):
         return word, ""
     return core.lower() if core.isascii() and core.isalnum() else core, word[len(core) :]
 

@@ -110,7 +110,7 @@ def test_token_store_and_counts(spark, docs, none):
 
 
 def test_encoding_by_word_is_exact():
-    texts = ["It's I'LL, <|endoftext|>. <|ENDOFTEXT|>", "a\x1cb\x85c　d", "İI ΑΣ, é.!? x.,y ...", "é 5,5; 'S"]
+    texts = ["It's I'LL, <|endoftext|>. <|ENDOFTEXT|>", "a\x1cb\x85c　d", "İI ΑΣ, é.!? x.,y ...", "é 5,5; 'S", "BİLGİ, İKİ. café, \u092a\u095d, ab\u095c."]
     assert TextEncoder(TOKENIZER, True).ids(texts) == TextEncoder(TOKENIZER, False).ids(texts)
 
 
