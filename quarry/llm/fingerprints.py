@@ -3,7 +3,8 @@
 Every term of a text, a run of three words, votes with each bit of its hash; a term that occurs
 more often weighs more. Texts that share most terms get fingerprints that differ in few bits.
 To find all fingerprints within a radius they are cut into blocks and entered in several tables,
-each keyed by other blocks: two fingerprints within the radius agree in one table at least.
+each keyed by other blocks: two fingerprints within the radius agree in one table at least, up to
+a few bits that the search flips in the keys it asks for.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from quarry.llm.hashing import batches_of, mixed, run_hashes, word_hashes
 from quarry.session import checkpoint_root
 
 TERM_WORDS = 3
-RADIUS = 6
+# Texts that share four fifths of their five-word runs lie about 15 bits apart, 99% of them within this.
+RADIUS = 23
 
 
 def simhash(texts: Sequence[str]) -> np.ndarray:
@@ -128,28 +130,53 @@ def _blocks(high: Column, low: Column, n: int) -> list[Column]:
     return blocks
 
 
-def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS, agree: int = 1) -> DataFrame:
+def _flips(n_blocks: int, chosen: Sequence[int], most: int) -> np.ndarray:
+    """Every change of up to ``most`` bits in each of the chosen blocks, as rows of two halves."""
+    changes, in_high = [], -(-n_blocks // 2)
+    for i in chosen:
+        half, at, parts = (0, i, in_high) if i < in_high else (1, i - in_high, n_blocks // 2)
+        bits = [63 - b for b in range(64 * at // parts, 64 * (at + 1) // parts)]
+        masks = [sum(1 << b for b in some) for k in range(most + 1) for some in combinations(bits, k)]
+        changes.append([(m, 0) if half == 0 else (0, m) for m in masks])
+    return np.bitwise_xor.reduce(np.array(list(product(*changes)), np.uint64), axis=1)
+
+
+def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS, agree: int = 1, flips: int = 0) -> DataFrame:
     """For each fingerprint of ``asked``, how many rows of ``prints`` lie within ``radius`` bits.
 
-    Both have ``high`` and ``low``; equal fingerprints are searched once. The tables are keyed by
-    every choice of ``agree`` among radius + agree blocks. More blocks in a key mean more tables
-    with smaller buckets, which pays off for very many documents. The count is exact either way.
+    Both have ``high`` and ``low``; equal fingerprints are searched once. Of radius // (flips + 1) +
+    agree blocks, ``agree`` at least differ in no more than ``flips`` bits. The tables are keyed by
+    every choice of ``agree`` blocks, and asked for every key with so few bits flipped. More flips
+    mean fewer tables and smaller buckets but more keys to ask for, which pays off where few are
+    asked; more blocks in a key mean more tables with smaller buckets. The count is exact either way.
     """
-    blocks = _blocks(F.col("high"), F.col("low"), radius + agree)
-    tables = list(combinations(range(len(blocks)), agree))
-    keys = F.array(*[F.struct(F.lit(t).alias("table"), F.xxhash64(*[blocks[i] for i in chosen]).alias("key")) for t, chosen in enumerate(tables)])
+    n_blocks = radius // (flips + 1) + agree
+    tables = list(combinations(range(n_blocks), agree))
+
+    def key(table: int, high: Column, low: Column) -> Column:
+        blocks = _blocks(high, low, n_blocks)
+        return F.xxhash64(*[blocks[i] for i in tables[table]])
+
+    high, low = F.col("high"), F.col("low")
+    keys = F.array(*[F.struct(F.lit(t).alias("table"), key(t, high, low).alias("key")) for t in range(len(tables))])
     stored = prints.groupBy("high", "low").agg(F.count("*").alias("rows"))
     entered = stored.select("high", "low", "rows", F.explode(keys).alias("at")).select("high", "low", "rows", "at.*")
-    wanted = asked.select("high", "low").distinct().select("high", "low", F.explode(keys).alias("at"))
-    wanted = wanted.select(F.col("high").alias("asked_high"), F.col("low").alias("asked_low"), F.col("at.table").alias("asked_table"), F.col("at.key").alias("asked_key"))
-    differs = [F.col("high").bitwiseXOR(F.col("asked_high")), F.col("low").bitwiseXOR(F.col("asked_low"))]
+    masks = [_flips(n_blocks, chosen, flips) for chosen in tables]
+    numbers = np.repeat(np.arange(len(tables), dtype=np.int32), [len(m) for m in masks])
+    high_masks, low_masks = np.concatenate(masks).view(np.int64).T
+    changes = F.arrays_zip(*[F.lit(np.ascontiguousarray(x)).alias(n) for n, x in (("table", numbers), ("high", high_masks), ("low", low_masks))])
+    wanted = asked.select("high", "low").distinct().select("high", "low", F.inline(changes).alias("asked_table", "h", "l"))
+    flipped = high.bitwiseXOR(F.col("h")), low.bitwiseXOR(F.col("l"))
+    asked_key = F.coalesce(*[F.when(F.col("asked_table") == t, key(t, *flipped)) for t in range(len(tables))])
+    wanted = wanted.select(high.alias("asked_high"), low.alias("asked_low"), "asked_table", asked_key.alias("asked_key"))
+    differs = [high.bitwiseXOR(F.col("asked_high")), low.bitwiseXOR(F.col("asked_low"))]
     # A pair that meets in several tables counts in the first of them.
-    changed = _blocks(*differs, radius + agree)
-    agreeing = [reduce(Column.__and__, [changed[i] == 0 for i in chosen]) for chosen in tables]
+    changed = _blocks(*differs, n_blocks)
+    agreeing = [reduce(Column.__and__, [F.bit_count(changed[i]) <= flips for i in chosen]) for chosen in tables]
     first = F.coalesce(*[F.when(same, F.lit(t)) for t, same in enumerate(agreeing)])
     close = F.bit_count(differs[0]) + F.bit_count(differs[1]) <= radius
+    # Sizes are estimated without the flipped keys, so the keys would be broadcast however many they are.
     pairs = entered.join(
-        wanted, (F.col("table") == F.col("asked_table")) & (F.col("key") == F.col("asked_key")) & close & (first == F.col("table"))
+        wanted.hint("merge"), (F.col("table") == F.col("asked_table")) & (F.col("key") == F.col("asked_key")) & close & (first == F.col("table"))
     )
     return pairs.groupBy(F.col("asked_high").alias("high"), F.col("asked_low").alias("low")).agg(F.sum("rows").alias("n_near"))
-

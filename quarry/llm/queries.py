@@ -76,7 +76,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prints = fingerprints.fingerprint_with_edit(read_table(spark, data_dir, "documents")).checkpoint()
     asked = F.col("doc_id") % 100 == 0
-    near = fingerprints.count_near(prints, prints.where(asked))
+    near = fingerprints.count_near(prints, prints.where(asked), flips=2)
     text = lambda high, low: F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
     return prints.join(near, ["high", "low"], "left").select(
         "doc_id",

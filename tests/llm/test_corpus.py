@@ -187,6 +187,20 @@ def test_radius_search_finds_all(spark, agree):
     assert found == {a: sum(far(a, b) <= 6 for b in rows) for a in rows}
 
 
+def test_radius_holds_near_copies(spark):
+    random = np.random.default_rng(4)
+    texts = [[f"w{w}" for w in random.integers(0, 10**6, 180)] for _ in range(60)]
+    # Four words changed in 180: the copies share about four fifths of their runs of five words.
+    copies = [[f"new{i}" if i % 45 == 20 else w for i, w in enumerate(t)] for t in texts]
+    made = fingerprints.simhash([" ".join(t) for t in texts + copies])
+    rows = made.view(np.int64)
+    prints = spark.createDataFrame(rows.tolist(), "high long, low long")
+    found = {(r.high, r.low): r.n_near for r in fingerprints.count_near(prints, prints, flips=2).collect()}
+    distances = np.bitwise_count(made[:, None] ^ made[None]).sum(axis=2)
+    assert found == {tuple(a): n for a, n in zip(rows.tolist(), (distances <= fingerprints.RADIUS).sum(axis=1).tolist())}
+    assert sum(n == 2 for n in found.values()) >= 0.95 * len(rows)
+
+
 def test_word_hashes_depend_on_the_word_alone():
     texts = ["", "Ab c", "x ab", "ÀB àb", "..."]
     hashes, sizes = word_hashes(texts)
