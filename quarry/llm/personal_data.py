@@ -38,9 +38,13 @@ FOREIGN = re.compile(f"[Ͱ-ԯ！-～{INVISIBLE}]")
 WORD_DIGIT = r"(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
 # What a disguise cannot do without, in lower case; most texts have none of it.
 CLUE = re.compile(rf"[(\[{{<]\s?(?:at|dot|\.|@)\s?[)\]}}>]|[^a-z]{WORD_DIGIT}[\s,-]+{WORD_DIGIT}\b")
-# A host name whose last dot is spelled, before a usual ending: the word "at" before it is a sign.
+SPELLED_DOT = re.compile(r"\sdot\s")
+# A host name whose last dot is spelled: the word "at" before it is a sign. After an article or the
+# like, "dot" is a noun ("at the dot on the wall") unless a usual ending follows.
 ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|de|fr|es|it|nl|ch|at|uk|us|ca|au)"
-SPELLED_HOST = rf"[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+{ENDING}\b"
+NOUN_NEXT = r"(?:the|an?|this|that|each|every|one|any|some|no|which|my|your|his|her|its|our|their|polka)\s"
+LABELS = r"[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*"
+SPELLED_HOST = rf"(?:{LABELS}\s+dot\s+{ENDING}\b|(?!{NOUN_NEXT}){LABELS}\s+dot\s+[A-Za-z]{{2,}}\b)"
 REWRITES = re.compile(
     rf"(?i)(?P<at>\s?[(\[{{<]\s?(?:at|@)\s?[)\]}}>]\s?|(?<=[A-Za-z0-9])\s+at\s+(?={SPELLED_HOST}))"
     r"|(?P<dot>\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
@@ -121,7 +125,7 @@ def rewrite(text: str) -> tuple[str, np.ndarray, np.ndarray, list[Span]]:
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only in the rewritten text, as spans of the source."""
     lowered = " " + text.lower()
-    if not (" dot " in lowered or CLUE.search(lowered) or (not text.isascii() and FOREIGN.search(text))):
+    if not (("dot" in lowered and SPELLED_DOT.search(lowered)) or CLUE.search(lowered) or (not text.isascii() and FOREIGN.search(text))):
         return []
     rewritten, starts, ends, phones = rewrite(text)
     if rewritten == text:

@@ -134,7 +134,8 @@ def test_personal_data(docs, none):
     text = "a@b.com_x@y.org 10.0.0.256 10.0.0.1, 4111 1111 1111 1111, +1 (555) 010-9999"
     found = [(s.kind, text[s.start : s.end]) for s in personal_data.plain_spans(text)]
     assert found == [("email", "a@b.com"), ("email", "_x@y.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
-    for disguised in ("jane (at) example [dot] org", "jane at mail dot example dot com", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"):
+    spelled = ["jane at example dot ru", "jane at mail dot example dot dev", "jane at example dot\ncom"]
+    for disguised in ("jane (at) example [dot] org", "jane at mail dot example dot com", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", *spelled):
         text = f"Write to {disguised} now"
         assert [text[s.start : s.end] for s in personal_data.disguised_spans(text, [])] == [disguised]
     assert personal_data.disguised_spans("he looked at the dot on the wall", []) == []
