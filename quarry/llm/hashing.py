@@ -17,6 +17,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def byte_values(between: bytes) -> np.ndarray:
+    """A random number per byte; 0 for those that stand ``between`` words."""
+    values = np.random.default_rng(9).integers(1, 2**63, 256).astype(np.uint64)
+    values[list(between)] = 0
+    return values
+
+
 def _byte_values() -> np.ndarray:
     """A random number per byte of a word, the same for A-Z and a-z; 0 for bytes between words."""
     values = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
@@ -47,14 +54,15 @@ def _powers(factor: np.uint64, n: int) -> np.ndarray:
 _KEPT: dict[np.uint64, np.ndarray] = {}
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[str], byte_values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of words in each text.
 
-    Words are runs of digits, letters and characters outside ASCII, with A-Z in lower case. A
-    word's hash is the polynomial of its bytes, taken from running sums over all bytes.
+    Words are runs of bytes with a value other than 0; a line feed must have 0. By default these are
+    digits, letters and characters outside ASCII, with A-Z like a-z. A word's hash is the polynomial
+    of its bytes, taken from running sums over all bytes.
     """
     data = "\n".join([*texts, ""]).encode("utf-8", "surrogatepass")
-    values = BYTE_VALUES[np.frombuffer(data, np.uint8)]
+    values = byte_values[np.frombuffer(data, np.uint8)]
     in_word = values != 0
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]

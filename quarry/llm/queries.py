@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, repeats, token_counts, token_store, toxicity
+from quarry.llm import decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, quality, repeats, token_counts, token_store, toxicity
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -131,3 +131,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that stand elsewhere too."""
     left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether its text repeats itself too much to be kept."""
+    return quality.judge(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "longest_repeat"
+    )
