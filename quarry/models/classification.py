@@ -93,6 +93,19 @@ def scored(model: PipelineModel, test: DataFrame, keep: Sequence[str]) -> DataFr
     )
 
 
+def scored_where_complete(model: PipelineModel, rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like ``scored``, for rows that may lack ``features``: these have a null probability and prediction.
+
+    ``model`` assembles numeric features in its first stage and may be one that was saved and loaded.
+    """
+    # A missing feature must not fail the row; what the model makes of it is discarded below.
+    first = model.stages[0].copy({model.stages[0].handleInvalid: "keep"})
+    complete = F.forall(F.array(*[F.col(c).isNotNull() for c in features]), lambda present: present)
+    out = scored(PipelineModel([first, *model.stages[1:]]), rows.withColumn("_complete", complete), [*keep, "_complete"])
+    only = lambda c: F.when(F.col("_complete"), F.col(c)).alias(c)
+    return out.select(*keep, only("probability"), only("prediction"))
+
+
 def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Counts of (label, prediction) over {0, 1} x {0, 1}, zeros included.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.expressions import wall_clock_hour
 from quarry.models.classification import confusion_counts, fit_persisted, logistic_pipeline, scored
+from quarry.models.ranking import classifier_quality
 from quarry.models.splits import keyed_split
 from quarry.operators.latest import one_row_per_key
 from quarry.sources.tables import read_table
@@ -77,3 +78,22 @@ def click_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted clicks on the held-out visits, all four cells."""
     return confusion_counts(click_classifier(spark, data_dir), "clicked_on_ad", "prediction")
+
+
+def with_visit_hour(visits: DataFrame) -> DataFrame:
+    """``visits`` with the hour of day that the click model takes as a feature."""
+    return visits.withColumn("visit_hour", wall_clock_hour(F.col("visit_ts")))
+
+
+def save_click_model(visits: DataFrame, before: str, model_dir: str) -> None:
+    """Fit the click model on the complete visits up to, but not at, the wall-clock time ``before``, and save it."""
+    past = with_visit_hour(one_row_per_key(visits.where(F.col("visit_ts") < F.lit(before).cast("timestamp_ntz")), ["visit_id"]))
+    complete = past.na.drop(subset=["clicked_on_ad", *CLICK_FEATURES])
+    fit_persisted(logistic_pipeline("clicked_on_ad", numeric=CLICK_FEATURES), complete).write().save(model_dir)
+
+
+def click_model_quality(scores: DataFrame, visits: DataFrame) -> DataFrame:
+    """How well ``scores`` (visit_id, probability, prediction) rank and classify the clicks of ``visits``."""
+    clicks = one_row_per_key(visits, ["visit_id"]).select("visit_id", "clicked_on_ad")
+    known = scores.where("probability IS NOT NULL").join(clicks, "visit_id")
+    return classifier_quality(known, "clicked_on_ad", "probability", "prediction").withColumnRenamed("n_ones", "n_clicks")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import (
@@ -589,6 +589,86 @@ FROM daily_quotes
 """
 
 
+def risk_report(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    """Per ticker: total return, volatility, deepest fall from a peak, and sensitivity to the market.
+
+    A bar's return is its close over the previous bar's, minus 1. The market's return on a day is the
+    mean over all tickers. One ticker's bars are sorted in one task; there is one for each of its days.
+    """
+    bars = bars if bars is not None else valid_current_bars(load_quotes(spark, data_dir))
+    days = Window.partitionBy("ticker").orderBy("trade_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moves = bars.select(
+        "ticker",
+        "trade_date",
+        "close",
+        (F.col("close") / F.lag("close").over(days) - 1).alias("change"),
+        (1 - F.col("close") / F.max("close").over(so_far)).alias("fall"),
+    )
+    market = moves.groupBy("trade_date").agg(F.avg("change").alias("market"))
+    own, others = F.col("change"), F.when(F.col("change").isNotNull(), F.col("market"))
+    # Equal market returns have no variance, whatever rounding makes of it.
+    varied = F.min(others) < F.max(others)
+    return moves.join(market, "trade_date").groupBy("ticker").agg(
+        F.count(own).alias("n_returns"),
+        (F.max_by("close", "trade_date") / F.min_by("close", "trade_date") - 1).alias("total_return"),
+        F.stddev_samp(own).alias("volatility"),
+        F.max("fall").alias("max_drawdown"),
+        F.when(varied, F.try_divide(F.covar_samp(own, others), F.var_samp(others))).alias("beta"),
+    )
+
+
+RISK_REPORT_SQL = CURRENT_BARS_SQL + """
+, moves AS (
+  SELECT ticker, trade_date, close, close / lag(close) OVER days - 1 AS change,
+         1 - close / max(close) OVER (days ROWS UNBOUNDED PRECEDING) AS fall
+  FROM valid_bars WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)
+), market AS (SELECT trade_date, avg(change) AS market FROM moves GROUP BY trade_date
+), paired AS (SELECT ticker, change, market FROM moves JOIN market USING (trade_date) WHERE change IS NOT NULL
+), betas AS (
+  SELECT ticker, CASE WHEN min(market) < max(market) THEN covar_samp(change, market) / var_samp(market) END AS beta
+  FROM paired GROUP BY ticker
+)
+SELECT m.ticker, count(change) AS n_returns, arg_max(close, trade_date) / arg_min(close, trade_date) - 1 AS total_return,
+       stddev_samp(change) AS volatility, max(fall) AS max_drawdown, any_value(beta) AS beta
+FROM moves m LEFT JOIN betas b ON b.ticker = m.ticker GROUP BY m.ticker
+"""
+
+
+def point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ticker and trading day: the latest price known that evening, and the day's final one.
+
+    A price is known from the day it was loaded or traded, whichever is later. Prices and days are put
+    in one sequence by that day, and the best price so far is carried forward; no row meets another by
+    a range condition. A ticker's sequence has at most two entries a day.
+    """
+    quotes = load_quotes(spark, data_dir)
+    traded, loaded = F.col("trade_date"), F.col("loaded_at")
+    price = F.when(F.col("close") > 0, F.struct(traded.alias("known_date"), loaded.alias("loaded_at"), F.col("close").alias("known_close")))
+    days = quotes.groupBy("ticker", traded.alias("day")).agg(F.max(price).alias("final"), F.lit(True).alias("asked"))
+    news = quotes.groupBy("ticker", F.greatest(traded, loaded.cast("date")).alias("day")).agg(F.max(price).alias("price"))
+    so_far = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = days.join(news, ["ticker", "day"], "full").withColumn("known", F.max("price").over(so_far))
+    return known.where("asked").select(
+        "ticker", F.col("day").alias("as_of_date"), "known.known_date", "known.known_close", F.col("final.known_close").alias("final_close")
+    )
+
+
+POINT_IN_TIME_SQL = """
+WITH prices AS (SELECT DISTINCT ticker, trade_date, loaded_at, close FROM daily_quotes WHERE close > 0
+), days AS (SELECT DISTINCT ticker, trade_date AS as_of_date FROM daily_quotes
+), known AS (
+  SELECT d.ticker, d.as_of_date, p.trade_date, p.close,
+         row_number() OVER (PARTITION BY d.ticker, d.as_of_date ORDER BY p.trade_date DESC, p.loaded_at DESC) AS place
+  FROM days d JOIN prices p ON p.ticker = d.ticker AND p.trade_date <= d.as_of_date AND p.loaded_at < d.as_of_date + INTERVAL 1 DAY
+), final AS (SELECT ticker, trade_date, arg_max(close, loaded_at) AS close FROM prices GROUP BY ticker, trade_date)
+SELECT d.ticker, d.as_of_date, k.trade_date AS known_date, k.close AS known_close, f.close AS final_close
+FROM days d
+LEFT JOIN known k ON k.ticker = d.ticker AND k.as_of_date = d.as_of_date AND k.place = 1
+LEFT JOIN final f ON f.ticker = d.ticker AND f.trade_date = d.as_of_date
+"""
+
+
 def csv_raw_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars exported as header-less CSV and read back untyped (strings ``_c0``..``_c7``)."""
     path = f"{fresh_dir(spark, 'quote-csv')}/bars"
@@ -622,6 +702,7 @@ VALID_BAR_JOBS = {
     "high_low_corr": high_low_corr,
     "high_volume_corr": high_volume_corr,
     "peak_high_day": peak_high_day,
+    "risk_report": risk_report,
 }
 CURRENT_BAR_JOBS = {
     "high_volume_ratio": high_volume_ratio,

@@ -5,15 +5,19 @@ often it arrives, and the changed hours of every micro-batch are logged
 (see ``sinks.UpdateLog``).  ``watermarked_clicks_stream`` trades that for bounded
 state: it allows rows to be late by a fixed amount, writes each hour once
 the watermark has passed its end, and discards rows that arrive later.
+``click_scores_stream`` scores each visit once with a saved click model.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.models.classification import scored_where_complete
+from quarry.plans.ads import CLICK_FEATURES, with_visit_hour
 from quarry.sources.tables import AD_VISIT_SCHEMA
-from quarry.streaming.sinks import UpdateLog, file_limit, run_to_end, state_on_disk, update_sink
+from quarry.streaming.sinks import UpdateLog, drop_repeats_within, file_limit, run_to_end, state_on_disk, update_sink
 
 HOUR_KEY = ["window_start"]
 RESULT_SCHEMA = "window_start TIMESTAMP_NTZ, n_visits BIGINT, n_clicks BIGINT, click_rate DOUBLE"
@@ -105,3 +109,51 @@ def run_watermarked_clicks(spark: SparkSession, source_dir: str, table_dir: str,
 
 def read_watermarked_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(RESULT_SCHEMA).parquet(table_dir)
+
+
+SCORE_SCHEMA = "visit_id BIGINT, visit_ts TIMESTAMP_NTZ, probability DOUBLE, prediction DOUBLE"
+
+
+def click_scores_stream(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    model_dir: str,
+    since: str,
+    max_files_per_trigger: int | None = None,
+    max_lateness: str | None = None,
+):
+    """Start scoring arriving visits from the wall-clock time ``since`` on with the model saved in ``model_dir``.
+
+    Each visit is appended once, with nulls where a feature is missing. Without ``max_lateness`` every
+    visit_id is remembered; with it (e.g. '3 days') older ones are forgotten and rows arriving later dropped.
+    """
+    visits = (
+        spark.readStream.schema(AD_VISIT_SCHEMA)
+        .options(**file_limit(max_files_per_trigger))
+        .parquet(source_dir)
+        .where(F.col("visit_ts") >= F.lit(since).cast("timestamp_ntz"))
+    )
+    if max_lateness is None:
+        unique = visits.dropDuplicates(["visit_id"])
+    else:
+        unique = drop_repeats_within(visits, ["visit_id"], "visit_ts", max_lateness)
+    model = PipelineModel.load(model_dir)
+    scores = scored_where_complete(model, with_visit_hour(unique), CLICK_FEATURES, ["visit_id", "visit_ts"])
+    with state_on_disk(spark):
+        return (
+            scores.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start(table_dir)
+        )
+
+
+def run_click_scores(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, **options) -> None:
+    run_to_end(click_scores_stream(spark, source_dir, table_dir, checkpoint_dir, **options))
+
+
+def read_click_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(SCORE_SCHEMA).parquet(table_dir)

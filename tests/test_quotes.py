@@ -29,6 +29,8 @@ ORACLE_CASES = [
     (quotes.filter_or_not, quotes.FILTER_OR_NOT_SQL, False),
     (quotes.head_rows, quotes.HEAD_ROWS_SQL, True),
     (quotes.high_plus_low, quotes.HIGH_PLUS_LOW_SQL, False),
+    (quotes.risk_report, quotes.RISK_REPORT_SQL, False),
+    (quotes.point_in_time, quotes.POINT_IN_TIME_SQL, False),
 ]
 
 
@@ -101,3 +103,29 @@ def test_describe_text_agrees_with_the_typed_profile(spark):
         assert abs(float(text["mean"][c]) - typed[c].mean) <= 1e-9 * abs(typed[c].mean)
         assert abs(float(text["stddev"][c]) - typed[c].stddev) <= 1e-9 * typed[c].stddev
         assert float(text["min"][c]) == typed[c].min and float(text["max"][c]) == typed[c].max
+
+
+def test_risk_report_edges(spark):
+    # made-up bars: one with a single day, and two that always move alike, so the market return never varies
+    days = ["2016-01-04", "2016-01-05", "2016-01-06"]
+    rows = [("ONE", days[0], 5.0), *[(t, d, c) for t in ("AAA", "BBB") for d, c in zip(days, (8.0, 4.0, 2.0))]]
+    bars = spark.createDataFrame(rows, "ticker string, trade_date string, close double").withColumn("trade_date", F.to_date("trade_date"))
+    found = {r.ticker: tuple(r)[1:] for r in quotes.risk_report(spark, "", bars).collect()}
+    assert found == {"ONE": (0, 0.0, None, 0.0, None), "AAA": (2, -0.75, 0.0, 0.75, None), "BBB": (2, -0.75, 0.0, 0.75, None)}
+
+
+def test_known_price_ignores_later_arrivals(spark, tmp_path):
+    # made-up bars: day 2 arrives a day late, day 1 is corrected after day 2, and day 3 has no valid price
+    rows = [
+        ("AAA", "2016-01-04", 1.0, "2016-01-04 23:59:59"), ("AAA", "2016-01-05", 2.0, "2016-01-06 00:00:00"),
+        ("AAA", "2016-01-04", 1.5, "2016-01-07 09:00:00"), ("AAA", "2016-01-06", -1.0, "2016-01-06 20:00:00"),
+        ("BBB", "2016-01-04", 9.0, "2016-01-05 10:00:00"),
+    ]
+    made = spark.createDataFrame(rows, "ticker string, trade_date string, close double, loaded_at string")
+    made = made.withColumns({"trade_date": F.to_date("trade_date"), "loaded_at": F.to_timestamp_ntz("loaded_at")})
+    made.write.parquet(f"{tmp_path}/daily_quotes.parquet")
+    found = sorted(tuple(map(str, r)) for r in quotes.point_in_time(spark, str(tmp_path)).collect())
+    assert found == [
+        ("AAA", "2016-01-04", "2016-01-04", "1.0", "1.5"), ("AAA", "2016-01-05", "2016-01-04", "1.0", "2.0"),
+        ("AAA", "2016-01-06", "2016-01-05", "2.0", "None"), ("BBB", "2016-01-04", "None", "None", "9.0"),
+    ]
