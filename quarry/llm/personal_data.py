@@ -53,6 +53,11 @@ REWRITES = re.compile(
     rf"|(?P<nothing>[{INVISIBLE}]+)"
 )
 SPELLED = re.compile(rf"(?i){WORD_DIGIT}")
+# An unusual ending may be a word of the sentence ("aimed at red dot sights"), so the address must be
+# announced by one of these shortly before.
+USUAL_HOST = re.compile(rf"(?i){LABELS}\s+dot\s+{ENDING}\b")
+CONTACT = re.compile(r"(?i)\b(?:e-?mail|mail|write|contact|reach|address|message|send|reply|ask)")
+CONTACT_WITHIN = 60
 # Spelled digits in a row that make a phone number without a plus sign.
 SPELLED_PHONE = range(7, 16)
 
@@ -80,7 +85,7 @@ def plain_spans(text: str) -> list[Span]:
     spans = [Span("email", *m.span()) for m in _emails(text)] if "@" in text else []
     if not DIGIT.search(text):
         return spans
-    spans += [Span("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [Span("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := NOT_DIGITS.sub("", m[0])) <= 19 and _passes_luhn(digits):
             spans.append(Span("card", *m.span()))
@@ -107,11 +112,16 @@ def rewrite(text: str) -> tuple[str, np.ndarray, np.ndarray, list[Span]]:
         ends.append(np.arange(at, to) + 1)
 
     for m in REWRITES.finditer(plain):
+        bare_at = m.lastgroup == "at" and m[0].strip().isalpha()
+        if bare_at and not (USUAL_HOST.match(plain, m.end()) or CONTACT.search(plain, max(0, m.start() - CONTACT_WITHIN), m.start())):
+            continue
         copy(m.start())
         at = m.end()
         if m.lastgroup == "digits":
             said = [(DIGIT_WORDS[d[0].lower()], d.start(), d.end()) for d in SPELLED.finditer(plain, *m.span())]
-            if len(said) in SPELLED_PHONE:
+            steps = {int(b[0]) - int(a[0]) for a, b in zip(said, said[1:])}
+            # Counting up or down is no number to call.
+            if len(said) in SPELLED_PHONE and steps not in ({1}, {-1}):
                 phones.append(Span("phone", *m.span()))
         else:
             said = [(sign, *m.span()) for sign in {"at": "@", "dot": ".", "plus": "+", "nothing": ""}[m.lastgroup]]
