@@ -3,7 +3,7 @@
 Word pairs of a document are joined by their hash to the places of the same pairs in known phrases
 and notices. A copy of a notice shows as many pairs on one diagonal: document position minus notice
 position stays the same. An inserted or lost word shifts the diagonal a little, so neighbouring
-diagonals are merged before their votes are counted.
+diagonals are merged, and the share of the notice's pairs that they hold together decides.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def scan(
         F.first("label").alias("label"),
         F.first("is_phrase").alias("is_phrase"),
         F.first("n_pairs").alias("n_pairs"),
-        F.count("at").alias("votes"),
+        F.sort_array(F.collect_set("at")).alias("places"),
     )
     near = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal").over(near) > slack)
@@ -93,7 +93,8 @@ def scan(
         F.first("label").alias("label"),
         F.first("is_phrase").alias("is_phrase"),
         F.min("diagonal").alias("start"),
-        F.least(F.lit(1.0), F.sum("votes") / F.first("n_pairs")).alias("share"),
+        # A pair that the document repeats is still one pair of the template.
+        (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.first("n_pairs")).alias("share"),
     )
     place = F.col("is_phrase") & (F.col("share") == 1)
     labelled = place | (~F.col("is_phrase") & (F.col("share") >= min_share))
