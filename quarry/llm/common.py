@@ -24,6 +24,18 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+def without_rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``documents`` whose doc_id is not among ``ids`` (one column, distinct), null being an id like any other.
+
+    All columns are kept, whatever they are called.
+    """
+    taken, name = {c.lower() for c in documents.columns}, "left_out"
+    while name in taken:
+        name += "_"
+    ids = ids.toDF(name).checkpoint()
+    return documents.join(broadcast_if_small(ids, ids.count()), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+
+
 def broadcast_if_small(table: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` marked for broadcast if its known number of ``rows`` is within ``limit``.
 

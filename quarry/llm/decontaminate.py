@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import broadcast_if_small, words
+from quarry.llm.common import broadcast_if_small, without_rows_of, words
 from quarry.session import checkpoint_root, fresh_dir
 
 WINDOW_WORDS = 10
@@ -138,7 +138,7 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = WINDOW_W
     index = build_index(documents, items)
     wanted = windows(items, length).checkpoint()
     found = find_windows(index, wanted).join(
-        broadcast_if_small(wanted.select("window", "item_ids", F.size("words").alias("n")), index.n_terms), "window"
+        broadcast_if_small(wanted.select("window", "item_ids", F.size("words").alias("n")), wanted.count()), "window"
     ).checkpoint()
     hit = found.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("pos"))
     hits = hit.distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
@@ -154,9 +154,11 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = WINDOW_W
 
 
 def without_benchmark(documents: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no window of any item, all columns kept.
+    """The documents that share no ``length`` words in a row with any item, all columns kept.
 
-    Rows that share a doc_id stay or go together.
+    Items of fewer words are left aside: a few common words are no sign of a leak. A null text is
+    clean. Rows that share a doc_id stay or go together, those with a null one too.
     """
-    dirty = contamination(documents, items, length).where("n_hit > 0").select(F.col("doc_id").alias("dirty_id")).distinct().checkpoint()
-    return documents.join(broadcast_if_small(dirty, dirty.count()), F.col("doc_id").eqNullSafe(F.col("dirty_id")), "left_anti")
+    long_enough = items.where(F.size(words(F.col("text"))) >= length)
+    dirty = contamination(documents, long_enough, length).where("n_hit > 0")
+    return without_rows_of(documents, dirty.select("doc_id").distinct())

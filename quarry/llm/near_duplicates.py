@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WORD, broadcast_if_small, lower_ascii
+from quarry.llm.common import WORD, broadcast_if_small, lower_ascii, without_rows_of
 from quarry.llm.hashing import batches_of, run_hashes, word_hashes
 from quarry.session import checkpoint_root, fresh_dir
 
@@ -235,5 +235,5 @@ def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY
 
     Rows that share a doc_id stay or go together, and rows without one stay.
     """
-    extra = near_duplicates(documents, similarity, recall).where("doc_id != class_id").select(F.col("doc_id").alias("extra_id")).distinct().checkpoint()
-    return documents.join(broadcast_if_small(extra, extra.count()), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    extra = near_duplicates(documents, similarity, recall).where("doc_id != class_id")
+    return without_rows_of(documents, extra.select("doc_id").distinct())

@@ -96,19 +96,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from learning: every third one, by a checksum of its id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    """Whether a document is kept from learning: every third one, by a checksum of its id; never without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with their toxicity, learned from the labels that are not held out."""
-    return toxicity.score(documents, toxicity.learn(documents, labels.where(~held_out(F.col("doc_id")))))
+def with_toxicity(documents: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """``documents`` with their toxicity as ``column``, learned from the labels that are not held out."""
+    return toxicity.score(documents, toxicity.learn(documents, labels.where(~held_out(F.col("doc_id")))), column)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that do not count as toxic, with the columns they came with."""
-    scored = with_toxicity(documents, labels)
-    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*documents.columns)
+    """The documents that do not count as toxic, with the columns they came with.
+
+    A null or empty text is not toxic. Rows that share an id are judged each for itself.
+    """
+    # A name that no column has, since it is longer than all of them.
+    score = "toxicity" + "_" * max(map(len, documents.columns))
+    return with_toxicity(documents, labels, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

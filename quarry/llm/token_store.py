@@ -52,7 +52,7 @@ def write_store(
     """Encode every whole text, append ``end_id`` to each, and write the store to ``path``.
 
     A null text is empty and leaves the end id only. Rows that share a doc_id are kept as copies
-    0, 1, ... of it; a null doc_id is a key like any other and comes first. ``path`` must be a new
+    0, 1, ... of it, in the order of their texts; a null doc_id is a key like any other and comes first. ``path`` must be a new
     folder that all executors reach.
     """
     spark = documents.sparkSession
@@ -80,7 +80,7 @@ def write_store(
                     at += len(ids) + 1
                 yield pd.DataFrame(rows, columns=["doc_id", "copy", "shard", "first_id", "n_tokens"]).astype({"doc_id": "Int64"})
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(write_shard, ENTRIES).write.parquet(f"{path}/entries")
     entries = spark.read.schema(ENTRIES).parquet(f"{path}/entries")
 

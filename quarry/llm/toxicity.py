@@ -187,11 +187,11 @@ def learn(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     return ToxicityModel(voters, evidence, fitted[:-1], float(fitted[-1]))
 
 
-def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a column ``toxicity`` from 0 to 1, learned from whole texts.
+def score(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``documents`` with a ``column`` from 0 to 1 that tells how toxic their whole texts are.
 
     A text that is null or has no words gets the score of a text on which no voter fires. Every
-    other column is kept; one that is called toxicity already is replaced.
+    other column is kept; one that is called ``column`` already is replaced.
     """
 
     @F.pandas_udf("double")
@@ -200,4 +200,4 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         x = np.array([model.features(*votes(t or "")) @ model.weights for t in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(x + model.bias, -30, 30))))
 
-    return documents.withColumn("toxicity", toxicity("text"))
+    return documents.withColumn(column, toxicity("text"))

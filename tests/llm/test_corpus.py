@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, repeats, token_counts, token_store, toxicity,
+    decontaminate, fingerprints, licenses, mixture, near_duplicates, personal_data, repeats, token_counts, token_store, tokenizing, toxicity,
 )
 from quarry.llm.hashing import run_hashes, word_hashes
 from quarry.llm.perfect_hash import PerfectHash
@@ -111,9 +111,16 @@ def test_token_store_and_counts(spark, docs, none):
 
 def test_encoding_by_word_is_exact():
     texts = ["It's I'LL, <|endoftext|>. <|ENDOFTEXT|>", "a\x1cb\x85c　d", "İI ΑΣ, é.!? x.,y ...", "é 5,5; 'S", "BİLGİ, İKİ. café, \u092a\u095d, ab\u095c."]
+    texts += ["Élan, œuvre ÀÉÎ ß straße STRASSE ªº µ ÿ x\u0301 e\u0301té", "".join(map(chr, range(0xC0, 0x180))), " ".join(map(chr, range(0x21, 0x180)))]
     assert TextEncoder(TOKENIZER, True).ids(texts) == TextEncoder(TOKENIZER, False).ids(texts)
 
 
+def test_encoder_forgets_older_words(monkeypatch):
+    monkeypatch.setattr(tokenizing, "KEPT_WORDS", 10)
+    encoder, texts = TextEncoder(TOKENIZER, True), [f"some words and number{i}, {i}" for i in range(40)]
+    assert encoder.ids(texts) == TextEncoder(TOKENIZER, False).ids(texts) and len(encoder._ids) < 20
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     a, b = np.random.default_rng(1).integers(0, 2**63, (2, 5000)).astype(np.uint64)
     assert sorted(PerfectHash.build(a, b).slots(a, b)) == list(range(5000))
@@ -138,7 +145,10 @@ def test_personal_data(docs, none):
     for disguised in ("jane (at) example [dot] org", "jane at mail dot example dot com", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", *spelled):
         text = f"Write to {disguised} now"
         assert [text[s.start : s.end] for s in personal_data.disguised_spans(text, [])] == [disguised]
-    assert personal_data.disguised_spans("he looked at the dot on the wall", []) == []
+    harmless = ["he looked at the dot on the wall", "He aimed at red dot sights", "met at noon dot matrix", "one, two, three, four, five, six, seven"]
+    assert [personal_data.disguised_spans(t, []) for t in harmless] == [[]] * 4
+    zeros = "0" * 5000 + ".0.0.1"
+    assert personal_data.plain_spans(zeros) == [("ip", 0, len(zeros))]
     assert personal_data.find_personal_data(docs).where("spans = ''").count() == len(ROWS)
     assert personal_data.find_personal_data(none).count() == 0
 
@@ -164,6 +174,7 @@ def test_license_scan(spark, docs, none):
     assert found[0].n_words == 60 and found[4].n_words == 0 and found[0].labels == "" and found[0].first_word is None
     notice = "Redistribution and use, in source and binary forms, with or without any modification, are permitted provided that the following conditions are met"
     assert licenses.scan(spark.createDataFrame([(1, notice)], "doc_id long, text string")).first().labels == "bsd"
+    assert licenses.scan(spark.createDataFrame([(1, "creative commons " * 6)], "doc_id long, text string")).first().labels == ""
     assert licenses.scan(none).count() == 0
 
 
