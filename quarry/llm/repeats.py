@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import batches_of, mixed, polynomial_sums
-from quarry.session import checkpoint_root, fresh_dir
+from quarry.session import fresh_dir
 
 LENGTH = 200
 # Bytes of an anchor.
@@ -82,12 +83,31 @@ def repeated_runs(texts: list[bytes], anchors: np.ndarray, length: int) -> tuple
 
 FRAGMENTS = "content binary, anchor long, piece long, first int, last int"
 RANGES = "anchor long, piece long, from int, to int"
+PIECES = "anchor long, piece long, variants long, data binary"
+TEXTS = "doc_id long, content binary, packed binary"
 
 
-def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """For each distinct text with repeated passages: its digest and the ranges of their places."""
-    spark = documents.sparkSession
-    checkpoint_root(spark)
+def packed_texts(documents: DataFrame) -> DataFrame:
+    """The texts as UTF-8 bytes, compressed for their way between executors, with a digest; a null text is empty."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            batch["packed"] = [packer.compress(text.encode()) for text in batch.pop("text")]
+            yield batch
+
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return documents.select("doc_id", F.unhex(F.md5(text)).alias("content"), text).mapInPandas(pack, TEXTS)
+
+
+def _written(table: DataFrame, purpose: str) -> DataFrame:
+    path = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def shared_fragments(documents: DataFrame, length: int) -> DataFrame:
+    """The fragments of all texts whose anchor another fragment has too (and a few more, by chance)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,23 +123,43 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 )
 
     texts = documents.select(F.unhex(F.md5("text")).alias("content"), "text").where(F.octet_length("text") >= length)
-    path = fresh_dir(spark, "fragments")
-    texts.mapInPandas(cut, FRAGMENTS).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    # Most anchors stand alone. A count by a short hash tells which, before whole rows are shuffled; for
+    # that the texts are cut twice, which costs less than storing all fragments.
+    pieces = texts.mapInPandas(cut, FRAGMENTS).withColumn("short", F.hash("anchor"))
+    common = pieces.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select("short")
+    return _written(pieces.join(_written(common, "anchors"), "short", "left_semi").drop("short"), "fragments")
+
 
+def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """For each distinct text with repeated passages: its digest and the ranges of their places."""
+    pieces = shared_fragments(documents, length)
     alike = pieces.groupBy("anchor", "piece").agg(
         F.count("*").alias("n"), F.min(F.struct("content", "first", "last")).alias("example")
     )
-    variants = alike.withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 OR variants > 1").checkpoint()
+    several = alike.withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 OR variants > 1")
+    variants = _written(several, "variants")
     whole = variants.where("n > 1").select("anchor", "piece", F.lit(0).alias("from"), (F.col("example.last") - F.col("example.first")).alias("to"))
 
     differing = variants.where("variants > 1").select("anchor", "piece", "variants", "example.*")
     n_tasks = differing.count() // TASK_FRAGMENTS + 1
     wanted = differing.groupBy("content").agg(F.collect_list(F.struct("anchor", "piece", "variants", "first", "last")).alias("wanted"))
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
+        frame = lambda rows: pd.DataFrame(rows, columns=["anchor", "piece", "variants", "data"])
+        for batch in batches:
+            rows = []
+            for packed, wanted in zip(batch["packed"], batch["wanted"]):
+                data = unpacker.decompress(packed)
+                rows += [(w["anchor"], w["piece"], w["variants"], data[w["first"] : w["last"] + length]) for w in wanted]
+                if len(rows) > TASK_FRAGMENTS:
+                    yield frame(rows)
+                    rows = []
+            yield frame(rows)
+
     # Equal texts are read once.
-    with_text = texts.dropDuplicates(["content"]).join(wanted, "content").select(
-        F.explode("wanted").alias("wanted"), F.encode("text", "UTF-8").alias("data")
-    ).select("wanted.*", F.expr(f"substring(data, wanted.first + 1, wanted.last - wanted.first + {length})").alias("data"))
+    once = packed_texts(documents).select("content", "packed").dropDuplicates(["content"])
+    with_text = once.join(wanted, "content").select("packed", "wanted").mapInPandas(take, PIECES)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         owner, first, last = repeated_runs(rows["data"].tolist(), rows["anchor"].to_numpy(), length)
@@ -151,15 +191,17 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per row of ``documents``: what is left when every repeated passage is taken out.
 
     All occurrences go, the first too. ``kept`` holds the remaining bytes of the UTF-8 text,
-    ``n_removed`` counts the others and ``n_spans`` the runs they form. A null text is empty.
+    ``n_removed`` counts the others and ``n_spans`` the runs they form. A null text is empty. Rows that
+    share a doc_id are texts of their own, so equal ones are removed whole.
     """
     ranges = repeated_ranges(documents, length)
 
     def take_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for text, found in zip(batch["text"], batch["ranges"]):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for packed, found in zip(batch["packed"], batch["ranges"]):
+                data = np.frombuffer(unpacker.decompress(packed), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 for r in found if found is not None else ():
                     depth[r["first"]] += 1
@@ -170,5 +212,4 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             kept.insert(0, "doc_id", batch["doc_id"])
             yield kept
 
-    keyed = documents.select("doc_id", "text", F.unhex(F.md5("text")).alias("content"))
-    return keyed.join(ranges, "content", "left").select("doc_id", "text", "ranges").mapInPandas(take_out, KEPT)
+    return packed_texts(documents).join(ranges, "content", "left").select("doc_id", "packed", "ranges").mapInPandas(take_out, KEPT)
