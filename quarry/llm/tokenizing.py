@@ -8,12 +8,16 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-# Words whose ids a worker keeps; it starts afresh when there are more.
+# Words whose ids a worker keeps; it drops the older half when there are more.
 KEPT_WORDS = 600_000
 CLOSING = ".,!?;:"
+# Words that nothing but their parts in the vocabulary decides on.
+SIMPLE_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+SIMPLE = re.compile(f"[{SIMPLE_LETTERS}]+")
 # Python's split() also splits at these, which are no white space to the tokenizer libraries.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -41,6 +45,11 @@ def _encoder(path: str) -> Callable[[Sequence[str]], Iterable[list[int]]]:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: model.encode(list(texts), num_threads=1)
+    tokenizer = _tokenizer(path)
+    return lambda texts: (x.ids for x in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False))
+
+
+def _tokenizer(path: str):
     # One thread a task: Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -48,19 +57,35 @@ def _encoder(path: str) -> Callable[[Sequence[str]], Iterable[list[int]]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: (x.ids for x in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False))
+    return tokenizer
+
+
+def _word_encoder(path: str) -> Callable[[Sequence[str]], Iterable[list[int]]]:
+    """Ids of single words. Simple ones go straight to the vocabulary, which takes a third of the time."""
+    tokenizer = _tokenizer(path)
+    # How the vocabulary writes each letter; byte-level ones write some as two signs.
+    written = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SIMPLE_LETTERS})
+    parts = tokenizer.model.tokenize
+
+    def encode(words: Sequence[str]) -> Iterable[list[int]]:
+        others = iter(tokenizer.encode_batch_fast([w for w in words if not SIMPLE.fullmatch(w)], add_special_tokens=False))
+        for word in words:
+            yield [part.id for part in parts(word.translate(written))] if SIMPLE.fullmatch(word) else next(others).ids
+
+    return encode
 
 
 class TextEncoder:
     """Ids of whole texts, without begin, end or other added special tokens.
 
     With ``by_word`` each white-space separated word is encoded once and its ids are reused. This
-    is exact for tokenizers that drop white space, ignore the case of A-Z, and never join what stands
-    on both sides of white space or a word with the punctuation that closes it.
+    is exact for tokenizers of the tokenizers library that drop white space, lower-case letters, take
+    a run of letters as one word, and never join what stands on both sides of white space or a word
+    with the punctuation that closes it.
     """
 
     def __init__(self, path: str, by_word: bool) -> None:
-        self._encode = _encoder(path)
+        self._encode = _word_encoder(path) if by_word else _encoder(path)
         self._by_word = by_word
         self._ids: dict[str, bytes] = {}
         self._plain_ids: dict[str, bytes] = {}
@@ -72,10 +97,7 @@ class TextEncoder:
         return [self._word_ids([t] if SEPARATORS.search(t) else t.split()) for t in texts]
 
     def _word_ids(self, words: list[str]) -> bytes:
-        if len(self._ids) > KEPT_WORDS:
-            self._ids.clear()
-        if len(self._plain_ids) > KEPT_WORDS:
-            self._plain_ids.clear()
+        self._ids, self._plain_ids = _newer_half(self._ids), _newer_half(self._plain_ids)
         known, plain = self._ids, self._plain_ids
         if new := {w: _without_closing(w) for w in set(words).difference(known)}:
             unseen = list({part for parts in new.values() for part in parts}.difference(plain))
@@ -84,13 +106,19 @@ class TextEncoder:
         return b"".join([known[w] for w in words])
 
 
+def _newer_half(kept: dict[str, bytes]) -> dict[str, bytes]:
+    """``kept`` itself, or what was added to it last if it has outgrown ``KEPT_WORDS``."""
+    return kept if len(kept) <= KEPT_WORDS else dict(islice(kept.items(), len(kept) // 2, None))
+
+
 def _without_closing(word: str) -> tuple[str, str]:
     """A word in the form in which it is encoded, and the punctuation that closes it."""
     core = word.rstrip(CLOSING)
     # Other letters may end in a combining mark once normalised, which is grouped with the punctuation.
     if not core or not (core[-1].isascii() and core[-1].isalnum()):
         return word, ""
-    return core.lower() if core.isascii() and core.isalnum() else core, word[len(core) :]
+    lowered = core.lower()
+    return lowered if SIMPLE.fullmatch(lowered) else core, word[len(core) :]
 
 
 @lru_cache(maxsize=2)
