@@ -60,19 +60,32 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _word_encoder(path: str) -> Callable[[Sequence[str]], Iterable[list[int]]]:
-    """Ids of single words. Simple ones go straight to the vocabulary, which takes a third of the time."""
-    tokenizer = _tokenizer(path)
-    # How the vocabulary writes each letter; byte-level ones write some as two signs.
-    written = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SIMPLE_LETTERS})
-    parts = tokenizer.model.tokenize
-
-    def encode(words: Sequence[str]) -> Iterable[list[int]]:
-        others = iter(tokenizer.encode_batch_fast([w for w in words if not SIMPLE.fullmatch(w)], add_special_tokens=False))
-        for word in words:
-            yield [part.id for part in parts(word.translate(written))] if SIMPLE.fullmatch(word) else next(others).ids
-
-    return encode
+class _WordIds(dict[str, bytes]):
+    """The ids of single words, encoded when first asked for."""
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = _tokenizer(path)
+        # How the vocabulary writes each letter; byte-level ones write some as two signs.
+        self._written = str.maketrans({c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SIMPLE_LETTERS})
+        self._parts = self._tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        core, closing = _without_closing(word)
+        if core != word:
+            ids = self[core] + self[closing] if closing else self[core]
+        elif SIMPLE.fullmatch(word):
+            # Simple words go straight to the vocabulary, which takes a third of the time.
+            ids = array("I", [part.id for part in self._parts(word.translate(self._written))]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def forget_older(self) -> None:
+        """Drop the half that was added first if there are more than ``KEPT_WORDS``."""
+        if len(self) > KEPT_WORDS:
+            for word in list(islice(self, len(self) // 2)):
+                del self[word]
 
 
 class TextEncoder:
@@ -85,30 +98,19 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, by_word: bool) -> None:
-        self._encode = _word_encoder(path) if by_word else _encoder(path)
-        self._by_word = by_word
-        self._ids: dict[str, bytes] = {}
-        self._plain_ids: dict[str, bytes] = {}
+        self._words = _WordIds(path) if by_word else None
+        self._encode = None if by_word else _encoder(path)
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
+        if self._words is None:
             return [np.asarray(x, "<u4").tobytes() for x in self._encode(texts)]
-        return [self._word_ids([t] if SEPARATORS.search(t) else t.split()) for t in texts]
-
-    def _word_ids(self, words: list[str]) -> bytes:
-        self._ids, self._plain_ids = _newer_half(self._ids), _newer_half(self._plain_ids)
-        known, plain = self._ids, self._plain_ids
-        if new := {w: _without_closing(w) for w in set(words).difference(known)}:
-            unseen = list({part for parts in new.values() for part in parts}.difference(plain))
-            plain.update((w, array("I", ids).tobytes()) for w, ids in zip(unseen, self._encode(unseen)))
-            known.update((w, plain[core] + plain[tail] if tail else plain[core]) for w, (core, tail) in new.items())
-        return b"".join([known[w] for w in words])
-
-
-def _newer_half(kept: dict[str, bytes]) -> dict[str, bytes]:
-    """``kept`` itself, or what was added to it last if it has outgrown ``KEPT_WORDS``."""
-    return kept if len(kept) <= KEPT_WORDS else dict(islice(kept.items(), len(kept) // 2, None))
+        found = []
+        for text in texts:
+            words = [text] if SEPARATORS.search(text) else text.split()
+            found.append(b"".join(map(self._words.__getitem__, words)))
+            self._words.forget_older()
+        return found
 
 
 def _without_closing(word: str) -> tuple[str, str]:

@@ -118,7 +118,7 @@ def test_encoding_by_word_is_exact():
 def test_encoder_forgets_older_words(monkeypatch):
     monkeypatch.setattr(tokenizing, "KEPT_WORDS", 10)
     encoder, texts = TextEncoder(TOKENIZER, True), [f"some words and number{i}, {i}" for i in range(40)]
-    assert encoder.ids(texts) == TextEncoder(TOKENIZER, False).ids(texts) and len(encoder._ids) < 20
+    assert encoder.ids(texts) == TextEncoder(TOKENIZER, False).ids(texts) and len(encoder._words) < 20
 
 
 def test_perfect_hash_gives_every_key_its_own_slot():
