@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,36 @@ def score_metric(predictions: DataFrame, label: str, metric: str, prediction: st
     """RMSE or R squared of predictions against the label, as one number."""
     s = error_summary(predictions, label, prediction).first()
     return float(s["rmse"] if metric == "rmse" else s["r2"])
+
+
+def leave_one_out_errors(rows: DataFrame, label: str, models: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each model (name: features): the error of predicting every row by a fit on all the others.
+
+    Nothing is fitted twice. One pass sums the products of all columns, from which every model's
+    coefficients follow; a second pass divides each row's residual by one minus the row's own weight in
+    its prediction, which gives exactly the residual of the fit without that row. Returns (model,
+    n_rows, cv_rmse). Rows must be complete, and each fit unique without any one of them.
+    """
+    columns = list(dict.fromkeys([c for features in models.values() for c in features]))
+    pairs = [(a, b) for i, a in enumerate([*columns, label]) for b in [*columns, label][i:]]
+    sums = rows.agg(
+        F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate([*columns, label])],
+        *[F.covar_pop(a, b).alias(f"pair_{i}") for i, (a, b) in enumerate(pairs)],
+    ).first()
+    n, mean = sums["n"], {c: sums[f"mean_{i}"] for i, c in enumerate([*columns, label])}
+    product = {pair: sums[f"pair_{i}"] for i, pair in enumerate(pairs)}
+    product |= {(b, a): v for (a, b), v in product.items()}
+
+    squares = []
+    for name, features in models.items():
+        # Scaled to equal spread, so that the small system is well conditioned.
+        spread = np.sqrt([product[f, f] for f in features])
+        gram = np.array([[product[a, b] for b in features] for a in features]) / np.outer(spread, spread)
+        weights = np.linalg.solve(gram, np.array([product[f, label] for f in features]) / spread)
+        inverse = np.linalg.inv(gram) / n
+        scaled = [(F.col(f) - mean[f]) / float(s) for f, s in zip(features, spread)]
+        residual = F.col(label) - mean[label] - sum(float(w) * x for w, x in zip(weights, scaled))
+        own = 1 / n + sum(float(inverse[i, j]) * a * b for i, a in enumerate(scaled) for j, b in enumerate(scaled))
+        squares.append(F.struct(F.lit(name).alias("model"), F.avg(F.pow(residual / (1 - own), 2)).alias("mean_square")))
+    found = rows.agg(F.count("*").alias("n_rows"), F.array(*squares).alias("models"))
+    return found.select("n_rows", F.explode("models").alias("m")).select("m.model", "n_rows", F.sqrt("m.mean_square").alias("cv_rmse"))

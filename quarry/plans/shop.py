@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.models.regression import assemble, coefficient_table, complete_rows, error_summary, least_squares
+from quarry.models.regression import assemble, coefficient_table, complete_rows, error_summary, least_squares, leave_one_out_errors
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 SPEND_FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
@@ -27,3 +29,18 @@ def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_customers(spark, data_dir)
     model = least_squares(LABEL).fit(rows)
     return error_summary(model.transform(rows), LABEL)
+
+
+def spend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse a new customer's spend is predicted without each usage figure.
+
+    The error of a model is that of predicting each customer by a fit on all the others.
+    """
+    rows = complete_rows(read_table(spark, data_dir, "shop_customers"), [LABEL, *SPEND_FEATURES])
+    models = {"none": SPEND_FEATURES} | {left_out: [f for f in SPEND_FEATURES if f != left_out] for left_out in SPEND_FEATURES}
+    checkpoint_root(spark)
+    errors = leave_one_out_errors(rows, LABEL, models).checkpoint()
+    full = errors.where("model = 'none'").select(F.col("cv_rmse").alias("full_rmse"))
+    return errors.join(F.broadcast(full)).select(
+        F.col("model").alias("left_out"), F.col("n_rows").alias("n_customers"), "cv_rmse", (F.col("cv_rmse") / F.col("full_rmse")).alias("error_ratio")
+    )

@@ -60,6 +60,18 @@ AD_VISIT_SCHEMA = T.StructType(
     ]
 )
 
+# Declared schema of user events, in table order.
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` (one Parquet file or folder) under ``data_dir``."""
