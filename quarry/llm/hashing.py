@@ -42,10 +42,10 @@ ALL_BYTE_VALUES = np.random.default_rng(8).integers(1, 2**63, 256).astype(np.uin
 def _powers(factor: np.uint64, n: int) -> np.ndarray:
     """``factor`` to the powers 0 to n - 1, kept for the next call unless there are very many."""
     if factor not in _KEPT or len(_KEPT[factor]) < n:
-        made = np.full(max(n, 1 << 21), factor)
+        made = np.full(max(n, 1 << 19), factor)
         made[0] = 1
         made = np.cumprod(made, dtype=np.uint64)
-        if n > 1 << 21:
+        if n > 1 << 19:
             return made
         _KEPT[factor] = made
     return _KEPT[factor][:n]
@@ -99,7 +99,7 @@ def polynomial_sums(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return sums, _powers(_INVERSE, len(values) + 1)
 
 
-def batches_of(texts: Sequence[str], characters: int = 1_000_000) -> list[slice]:
+def batches_of(texts: Sequence[str], characters: int = 250_000) -> list[slice]:
     """Slices of consecutive texts of about so many characters, a longer text alone."""
     slices, begin, held = [], 0, 0
     for i, text in enumerate(texts):
