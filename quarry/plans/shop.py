@@ -40,7 +40,7 @@ def spend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     models = {"none": SPEND_FEATURES} | {left_out: [f for f in SPEND_FEATURES if f != left_out] for left_out in SPEND_FEATURES}
     checkpoint_root(spark)
     errors = leave_one_out_errors(rows, LABEL, models).checkpoint()
-    full = errors.where("model = 'none'").select(F.col("cv_rmse").alias("full_rmse"))
-    return errors.join(F.broadcast(full)).select(
-        F.col("model").alias("left_out"), F.col("n_rows").alias("n_customers"), "cv_rmse", (F.col("cv_rmse") / F.col("full_rmse")).alias("error_ratio")
+    full = errors.where("model = 'none'").first()["cv_rmse"]
+    return errors.select(
+        F.col("model").alias("left_out"), F.col("n_rows").alias("n_customers"), "cv_rmse", (F.col("cv_rmse") / full).alias("error_ratio")
     )
