@@ -4,10 +4,11 @@ The sets are sketched by MinHash values, cut into bands. Two documents that agre
 candidates; the numbers of bands and of values in each are chosen for the wanted recall. Candidates
 are then compared on their full sets.
 
-Equal sets are compared once, so exact copies cost nothing. Candidates that hang together form a
-group. A group's sets meet in blocks of bounded size, and a task compares two blocks as matrices:
-it returns one row per set, never one per pair, so a group of very many alike documents is spread
-over many tasks and its links are counted without being written out.
+Equal sets are compared once, so exact copies cost nothing. Each set belongs to a block of bounded
+size, together with others that share its largest bucket. Two blocks meet only if a bucket holds sets
+of both, and then only with the sets that such buckets hold. They are compared as matrices, which
+returns one row per set, never one per pair. So a chain of documents that resemble their neighbours
+only costs what its links cost, and a group of very many alike documents is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from quarry.session import checkpoint_root, fresh_dir
 
 GRAM_WORDS = 5
 # Values in a band: more make fewer false candidates, and more bands needed.
-ROWS = 7
+ROWS = 5
 SIMILARITY = 0.8
-RECALL = 0.999
-# Sets in a block, and columns of the matrices in which blocks are compared.
+RECALL = 0.99999
+# Sets in a block on average, and columns of the matrices in which blocks are compared.
 BLOCK_SETS = 500
 COLUMNS = 4096
+# Sets in a bucket from which its blocks are compared in a task of their own.
+LARGE_BUCKET = 100
 
 
 def bands_needed(similarity: float, recall: float, rows: int = ROWS) -> int:
@@ -106,21 +109,40 @@ def sketch(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
     return documents.sparkSession.read.parquet(path)
 
 
-def connected(members: DataFrame) -> DataFrame:
-    """Groups of nodes that share a bucket, directly or through others: (node, group).
+def connected(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest label that each node reaches through shared buckets: (node, label).
 
-    ``members`` has a row (node, bucket) for each node in each of its buckets. In every round a
-    bucket takes the smallest group of its nodes, and a node the smallest of its buckets, until
-    nothing changes. Both minima are formed before the shuffle, so a large bucket is no burden.
+    ``members`` has a row (node, bucket) for each node in each of its buckets, ``labels`` one row
+    (node, label) for each node. In every round a bucket takes the smallest label of its nodes, and a
+    node the smallest of its buckets, until nothing changes. Both minima are formed before the
+    shuffle, so a large bucket is no burden.
     """
-    groups = members.groupBy("node").agg(F.min("node").alias("group")).checkpoint()
     while True:
-        of_bucket = members.join(groups, "node").groupBy("bucket").agg(F.min("group").alias("group")).checkpoint()
-        of_node = members.join(of_bucket, "bucket").groupBy("node").agg(F.min("group").alias("new")).checkpoint()
-        changed = groups.join(of_node, "node").where("new < group").limit(1).count()
-        groups = of_node.select("node", F.col("new").alias("group"))
+        of_bucket = members.join(labels, "node").groupBy("bucket").agg(F.min("label").alias("label")).checkpoint()
+        of_node = members.join(of_bucket, "bucket").groupBy("node").agg(F.min("label").alias("new")).checkpoint()
+        changed = labels.join(of_node, "node").where("NOT new <=> label").limit(1).count()
+        labels = of_node.select("node", F.col("new").alias("label"))
         if not changed:
-            return groups
+            return labels
+
+
+def meetings(members: DataFrame, block_sets: int) -> DataFrame:
+    """Which sets are compared where: (node, first, second, in_first, in_second, large).
+
+    ``members`` has a row (node, bucket, n) for each set in each of its buckets of ``n`` sets. A row of
+    the result puts the set into the comparison of the blocks ``first`` and ``second``. Any two sets
+    with a common bucket meet in exactly one comparison. ``large`` marks those of large buckets.
+    """
+    home = members.groupBy("node").agg(F.max(F.struct("n", "bucket")).alias("home"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.n") / block_sets))
+    homes = home.select("node", F.xxhash64("home.bucket", part).alias("block"), (F.col("home.n") >= LARGE_BUCKET).alias("large"))
+    placed = members.select("node", "bucket").join(homes, "node").checkpoint()
+    others = placed.select("bucket", F.col("block").alias("other"), F.col("large").alias("other_large")).distinct()
+    met = placed.join(others, "bucket").select("node", "block", "other", (F.col("large") | F.col("other_large")).alias("large")).distinct()
+    first, second = F.least("block", "other"), F.greatest("block", "other")
+    return met.select(
+        "node", first.alias("first"), second.alias("second"), (F.col("block") == first).alias("in_first"), (F.col("block") == second).alias("in_second"), "large"
+    )
 
 
 def _alike(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -189,39 +211,33 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     ).checkpoint()
     banded = sketches.select("row", "bands").join(sets.select("node"), F.col("row") == F.col("node"))
     banded = banded.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = banded.join(shared, "bucket").select("node", "bucket").checkpoint()
-
-    groups = connected(members)
-    n_sets = groups.count()
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("n_blocks")).checkpoint()
-    # Small groups share a task; the blocks of a large one meet in a task for each two of them.
-    n_shared = n_sets // BLOCK_SETS + 1
-    placed = groups.join(blocks, "group").select("node", "group", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
-    met = placed.select("node", "group", "n_blocks", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
-    first, second = F.least("block", "other"), F.greatest("block", "other")
-    alone = F.pmod(F.xxhash64("group"), F.lit(n_shared))
-    task = F.when(F.col("n_blocks") == 1, alone).otherwise(F.xxhash64("group", first, second))
-    asked = met.select(
-        "node", "group", task.alias("task"), first.alias("first"), second.alias("second"), (F.col("block") == first).alias("in_first"), (F.col("block") == second).alias("in_second")
-    )
-    grams = sketches.select("row", "grams").join(broadcast_if_small(groups.select("node"), n_sets), F.col("row") == F.col("node"), "left_semi")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "bucket").select("node", "bucket", "n").checkpoint()
+
+    asked = meetings(members, BLOCK_SETS).checkpoint()
+    # Small comparisons share a task.
+    n_shared = asked.where(~F.col("large")).count() // BLOCK_SETS + 1
+    pair = F.xxhash64("first", "second")
+    asked = asked.withColumn("task", F.when(F.col("large"), pair).otherwise(F.pmod(pair, F.lit(n_shared))))
+    candidates = members.select("node").distinct().checkpoint()
+    grams = sketches.select("row", "grams").join(broadcast_if_small(candidates, candidates.count()), F.col("row") == F.col("node"), "left_semi")
     full = asked.join(sets.select("node", "copies"), "node").join(grams, F.col("node") == F.col("row")).drop("row")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([_link_blocks(r, similarity) for _, r in rows.groupby(["group", "first", "second"])])
+        return pd.concat([_link_blocks(r, similarity) for _, r in rows.groupby(["first", "second"])])
 
-    linked = full.groupBy("task").applyInPandas(link, LINKED).checkpoint()
+    linked = full.groupBy("task").applyInPandas(link, LINKED).where("links > 0").checkpoint()
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    # Each hub is the bucket of what hangs together with it.
+    # Each hub is the bucket of what hangs together with it. A class is named by its smallest doc_id.
     hubs = linked.select("node", F.col("hub").alias("bucket"))
-    classes = connected(hubs.union(hubs.select("bucket", "bucket")).distinct().checkpoint())
+    hubs = hubs.union(hubs.select("bucket", "bucket")).distinct().checkpoint()
+    classes = connected(hubs, sets.select("node", F.col("first_id").alias("label")))
 
-    classed = sets.join(links, "node", "left").join(classes, "node", "left").select(
-        "content", "copies", "first_id", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("group", "node").alias("class")
-    ).checkpoint()
-    names = classed.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    named = classed.join(names, "class").select("content", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    named = sets.join(links, "node", "left").join(classes, "node", "left").select(
+        "content",
+        F.coalesce("label", "first_id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
     found = sketches.select("doc_id", "content").join(named, "content").select("doc_id", "class_id", "n_links")
     worded = lower_ascii(F.coalesce(F.col("text"), F.lit(""))).rlike(WORD)
     wordless = documents.where(~worded).select(
