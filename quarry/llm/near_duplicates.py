@@ -5,10 +5,10 @@ candidates; the numbers of bands and of values in each are chosen for the wanted
 are then compared on their full sets.
 
 Equal sets are compared once, so exact copies cost nothing. Each set belongs to a block of bounded
-size, together with others that share its largest bucket. Two blocks meet only if a bucket holds sets
-of both, and then only with the sets that such buckets hold. They are compared as matrices, which
-returns one row per set, never one per pair. So a chain of documents that resemble their neighbours
-only costs what its links cost, and a group of very many alike documents is spread over many tasks.
+size, together with others around the same large bucket. Two blocks meet only if a bucket holds sets
+of both. They are compared as matrices, which returns one row per set, never one per pair. So the
+cost of a chain of documents that only resemble their neighbours grows with its length, and a group
+of very many alike documents is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ RECALL = 0.99999
 # Sets in a block on average, and columns of the matrices in which blocks are compared.
 BLOCK_SETS = 500
 COLUMNS = 4096
-# Sets in a bucket from which its blocks are compared in a task of their own.
-LARGE_BUCKET = 100
+# Sets around one bucket from which their blocks are compared apart from others.
+LARGE_HOME = 100
 
 
 def bands_needed(similarity: float, recall: float, rows: int = ROWS) -> int:
@@ -131,16 +131,22 @@ def meetings(members: DataFrame, block_sets: int) -> DataFrame:
 
     ``members`` has a row (node, bucket, n) for each set in each of its buckets of ``n`` sets. A row of
     the result puts the set into the comparison of the blocks ``first`` and ``second``. Any two sets
-    with a common bucket meet in exactly one comparison. ``large`` marks those of large buckets.
+    with a common bucket meet in exactly one comparison. ``large`` marks those of large blocks.
     """
-    home = members.groupBy("node").agg(F.max(F.struct("n", "bucket")).alias("home"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.n") / block_sets))
-    homes = home.select("node", F.xxhash64("home.bucket", part).alias("block"), (F.col("home.n") >= LARGE_BUCKET).alias("large"))
-    placed = members.select("node", "bucket").join(homes, "node").checkpoint()
-    others = placed.select("bucket", F.col("block").alias("other"), F.col("large").alias("other_large")).distinct()
-    met = placed.join(others, "bucket").select("node", "block", "other", (F.col("large") | F.col("other_large")).alias("large")).distinct()
+    # The largest bucket that a set reaches through one other set, so that a group of alike sets has one home.
+    own = members.groupBy("node").agg(F.max(F.struct("n", "bucket")).alias("home"))
+    of_bucket = members.join(own, "node").groupBy("bucket").agg(F.max("home").alias("home"))
+    homes = members.select("node", "bucket").join(of_bucket, "bucket").groupBy("node").agg(F.max("home").alias("home")).checkpoint()
+    sizes = homes.groupBy("home").agg(F.count("*").alias("size"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_sets))
+    blocks = homes.join(sizes, "home").select(
+        "node", F.xxhash64("home.bucket", part).alias("block"), (F.col("size") >= LARGE_HOME).alias("large")
+    ).checkpoint()
+    held = members.select("node", "bucket").join(blocks, "node").select("bucket", "block", "large").distinct().checkpoint()
+    others = held.select("bucket", F.col("block").alias("other"), F.col("large").alias("other_large"))
+    pairs = held.join(others, "bucket").select("block", "other", (F.col("large") | F.col("other_large")).alias("large")).distinct()
     first, second = F.least("block", "other"), F.greatest("block", "other")
-    return met.select(
+    return blocks.select("node", "block").join(pairs, "block").select(
         "node", first.alias("first"), second.alias("second"), (F.col("block") == first).alias("in_first"), (F.col("block") == second).alias("in_second"), "large"
     )
 
