@@ -4,7 +4,8 @@ The index stores where each test term stands in each document, sorted by term wi
 segment, plus one closing entry per document that holds its length. A window of test words is
 searched from its rarest term: each of its places proposes a start, the second rarest term's list,
 adjusted by the distance of the two terms, confirms it or not, and the lists of the remaining terms
-are read for the documents still in question only.
+are read for the documents still in question only. The same lists tell where most words of a window
+stand near their places, which finds passages that were edited.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from quarry.llm.common import broadcast_if_small, without_rows_of, words
 from quarry.session import checkpoint_root, fresh_dir
 
 WINDOW_WORDS = 10
+# Words of a window that make a near match, and how far from their places they may stand.
+NEAR_WORDS, SLACK = 8, 2
 # Term number of the closing entry of each document.
 END = -1
 
@@ -128,6 +131,67 @@ def find_windows(index: PositionalIndex, wanted: DataFrame) -> DataFrame:
     return confirmed.join(missing, ["window", "doc", "start"], "left_anti")
 
 
+def find_near_windows(index: PositionalIndex, wanted: DataFrame, at_least: int, slack: int) -> DataFrame:
+    """Where most words of a window stand near their places: (window, doc, start, n_near).
+
+    A word is near if it stands within ``slack`` words of where a window that begins at ``start`` has it.
+    ``at_least`` words must be near, or all words of a shorter window. Of several starts in a document
+    the one with the most near words is returned, then the first. It is negative where the beginning
+    of the window is cut off by that of the document.
+    """
+    sized = wanted.select("window", F.size("words").alias("n"), F.posexplode("words").alias("offset", "word"))
+    needs = sized.join(broadcast_if_small(index.terms, index.n_terms), "word").select(
+        "window", "offset", F.col("term").alias("need"), F.least("n", F.lit(at_least)).alias("enough"), "n",
+        F.row_number().over(Window.partitionBy("window").orderBy("places", "offset")).alias("rank"),
+    ).checkpoint()
+    n_needs = needs.count()
+    postings = index.postings.select("doc", "term", "pos").where(F.col("term") != END)
+    # So many words may be missing that one of the others is among the rarest ones, which propose the starts.
+    rarest = needs.where(F.col("rank") <= F.col("n") - F.col("enough") + 1).select("window", "offset", "need")
+    shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
+    starts = postings.join(broadcast_if_small(rarest, n_needs), F.col("term") == F.col("need")).select(
+        "window", "doc", (F.col("pos") - F.col("offset")).alias("near")
+    ).distinct().select("window", "doc", "near", shifts.alias("shift")).select(
+        "window", "doc", (F.col("near") + F.col("shift")).alias("start")
+    ).distinct()
+
+    # Places are compared within stretches of the text, of which a word's neighbourhood meets two at most.
+    stretch = lambda pos: F.floor(pos / (2 * slack + 1))
+    place = F.col("start") + F.col("offset")
+    expected = starts.join(broadcast_if_small(needs.select("window", "offset", "need", "enough"), n_needs), "window").select(
+        "window", "doc", "start", "offset", "enough", F.col("need").alias("term"), place.alias("place"),
+        F.explode(F.array_distinct(F.array(stretch(place - slack), stretch(place + slack)))).alias("stretch"),
+    )
+    near = expected.join(postings.withColumn("stretch", stretch(F.col("pos"))), ["doc", "term", "stretch"]).where(
+        F.abs(F.col("pos") - F.col("place")) <= slack
+    )
+    counted = near.select("window", "doc", "start", "offset", "enough").distinct().groupBy("window", "doc", "start", "enough").agg(F.count("*").alias("n_near"))
+    best = counted.where("n_near >= enough").groupBy("window", "doc").agg(F.max(F.struct("n_near", (-F.col("start")).alias("before"))).alias("best"))
+    return best.select("window", "doc", (-F.col("best.before")).alias("start"), "best.n_near")
+
+
+def near_passages(
+    documents: DataFrame, items: DataFrame, length: int = WINDOW_WORDS, at_least: int = NEAR_WORDS, slack: int = SLACK
+) -> DataFrame:
+    """Documents that hold a benchmark passage with some words changed, added or left out.
+
+    One row (doc_id, item_id, start, n_near) for each item and document with a window of the item of
+    which ``at_least`` words stand within ``slack`` words of their places; see ``find_near_windows``. The
+    window with the most near words is reported, then the first. Exact passages are found too. Null
+    texts and items without words match nothing; rows with the same doc_id are judged apart.
+    """
+    index = build_index(documents, items)
+    wanted = windows(items, length).checkpoint()
+    found = find_near_windows(index, wanted, at_least, slack)
+    listed = found.join(broadcast_if_small(wanted.select("window", "item_ids"), wanted.count()), "window").select(
+        "doc", F.explode("item_ids").alias("item_id"), F.struct("n_near", (-F.col("start")).alias("before")).alias("place")
+    )
+    best = listed.groupBy("doc", "item_id").agg(F.max("place").alias("place"))
+    return best.join(index.documents(), "doc").select(
+        "doc_id", "item_id", (-F.col("place.before")).alias("start"), "place.n_near"
+    )
+
+
 def contamination(documents: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Per document: its words, how many lie in a benchmark window, and the items concerned.
 
