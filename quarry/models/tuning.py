@@ -28,6 +28,14 @@ class SearchResult:
     model: Model
 
 
+def fit_converged(estimator: Estimator, rows: DataFrame) -> Model:
+    """The fitted model; an error if its solver stopped at the iteration limit."""
+    model = estimator.fit(rows)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the model did not converge within {estimator.getMaxIter()} iterations")
+    return model
+
+
 def holdout_search(
     train: DataFrame,
     keys: Sequence[str],
@@ -53,7 +61,7 @@ def holdout_search(
         fit_part, held_part = keyed_split(train, keys, fit_share, seed)
 
         def score(s: dict) -> float:
-            model = make(s).fit(fit_part)
+            model = fit_converged(make(s), fit_part)
             return score_metric(model.transform(held_part), label, metric)
 
         # Candidates are independent Spark jobs; submitting a few at once
@@ -63,7 +71,7 @@ def holdout_search(
         sign = 1.0 if metric == "rmse" else -1.0
         tie = tie_break or (lambda i: i)
         best = min(range(len(settings)), key=lambda i: (sign * scores[i], tie(i)))
-        model = make(settings[best]).fit(train)
+        model = fit_converged(make(settings[best]), train)
     finally:
         train.unpersist()
     return SearchResult(list(settings), scores, best, model)

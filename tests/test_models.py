@@ -234,3 +234,15 @@ def test_safe_ratio_is_null_on_zero_or_null(spark):
 def test_libsvm_load_matches_sql(spark, scale):
     d = data_dir(scale)
     assert_same_rows(points.libsvm_load(spark, d), points.LIBSVM_LOAD_SQL, d, rel=0.0)
+
+
+def test_a_fit_that_stops_early_is_an_error(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from quarry.models.tuning import fit_converged
+
+    rows = spark.createDataFrame([(Vectors.dense(i, i * i % 7), 3.0 * i + i * i % 7) for i in range(50)], ["vec", "label"])
+    setting = {"reg_param": 0.01, "fit_intercept": True, "elastic_net_param": 0.5}
+    assert fit_converged(points.linear_model(setting), rows).numFeatures == 2
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_converged(points.linear_model(setting).setMaxIter(1), rows)
