@@ -7,10 +7,12 @@ within its passage whose hash is smallest. Equal passages have equal anchors at
 so only the places of one anchor have to be compared. Neighbouring places that share an anchor form
 a fragment. Equal fragments are counted by their hash; where fragments of one anchor differ, their
 places are sorted by a hash of the passage that follows and each is compared with its neighbour.
+The fragments of a very common anchor are cut into slices, which are compared in tasks of their own.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +27,17 @@ from quarry.session import fresh_dir
 LENGTH = 200
 # Bytes of an anchor.
 ANCHOR = 24
-# Differing fragments that are compared in one task; those of an anchor with more are spread by passage.
+# Differing fragments that are compared in one task; those of an anchor with more are cut into slices.
 TASK_FRAGMENTS = 20_000
 
 
+def ranked_anchors(sums: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every possible anchor of a text, and numbers that are smallest where the anchor is chosen."""
+    anchors = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverses[: len(sums) - ANCHOR])
+    # The lower bits hold the place, so that the first of equal anchors wins.
+    return anchors, (anchors & ~np.uint64(2**28 - 1)) | np.arange(len(anchors), dtype=np.uint64)
+
+
 def fragments(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The fragments of texts that stand behind each other in ``data`` and end at ``ends``.
 
@@ -38,9 +47,7 @@ def fragments(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, .
     span = length - ANCHOR + 1
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(4))
-    anchors = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverses[: len(data) - ANCHOR + 1])
-    # The lower bits hold the place, so that the first of equal anchors wins.
-    least = (anchors & ~np.uint64(2**28 - 1)) | np.arange(len(anchors), dtype=np.uint64)
+    anchors, least = ranked_anchors(sums, inverses)
     width = 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -56,6 +63,27 @@ def fragments(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, .
     return begins, stops, anchors[at[begins]].view(np.int64), mixed(text).view(np.int64)
 
 
+def slices(data: bytes, length: int, n: int) -> Iterator[tuple[int, int, bytes]]:
+    """The text of one fragment cut into up to ``n`` slices: number of the slice, its first place, its text.
+
+    Places are dealt by their distance from the anchor, which equal passages have in common, so they
+    fall into slices of the same number. If there are more slices than distances, each holds one
+    passage, and the passages of one distance are dealt by their hash.
+    """
+    at = int(np.argmin(ranked_anchors(*polynomial_sums(data[:length]))[1]))
+    distances = length - ANCHOR + 1
+    width = -(-distances // n)
+    dealt = -(-n // distances)
+    # Place p has the distance at - p; the last place of a slice has the smallest one.
+    first = 0
+    while first <= len(data) - length:
+        number = (at - first) // width
+        last = min(at - number * width, len(data) - length)
+        text = data[first : last + length]
+        yield number * dealt + (zlib.crc32(text) % dealt if dealt > 1 else 0), first, text
+        first = last + 1
+
+
 def passages(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every place with ``length`` bytes to come: its text's number, its position, the hash of these bytes."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -83,7 +111,7 @@ def repeated_runs(texts: list[bytes], anchors: np.ndarray, length: int) -> tuple
 
 FRAGMENTS = "content binary, anchor long, piece long, first int, last int"
 RANGES = "anchor long, piece long, from int, to int"
-PIECES = "anchor long, piece long, variants long, data binary"
+PIECES = "anchor long, piece long, slice int, start int, data binary"
 TEXTS = "doc_id long, content binary, packed binary"
 
 
@@ -141,18 +169,23 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = variants.where("n > 1").select("anchor", "piece", F.lit(0).alias("from"), (F.col("example.last") - F.col("example.first")).alias("to"))
 
     differing = variants.where("variants > 1").select("anchor", "piece", "variants", "example.*")
-    n_tasks = differing.count() // TASK_FRAGMENTS + 1
+    task_fragments = TASK_FRAGMENTS
+    n_tasks = differing.count() // task_fragments + 1
     wanted = differing.groupBy("content").agg(F.collect_list(F.struct("anchor", "piece", "variants", "first", "last")).alias("wanted"))
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpacker = zstandard.ZstdDecompressor()
-        frame = lambda rows: pd.DataFrame(rows, columns=["anchor", "piece", "variants", "data"])
+        frame = lambda rows: pd.DataFrame(rows, columns=["anchor", "piece", "slice", "start", "data"])
         for batch in batches:
             rows = []
             for packed, wanted in zip(batch["packed"], batch["wanted"]):
                 data = unpacker.decompress(packed)
-                rows += [(w["anchor"], w["piece"], w["variants"], data[w["first"] : w["last"] + length]) for w in wanted]
-                if len(rows) > TASK_FRAGMENTS:
+                for w in wanted:
+                    text = data[w["first"] : w["last"] + length]
+                    n = -(-w["variants"] // task_fragments)
+                    parts = slices(text, length, n) if n > 1 else [(0, 0, text)]
+                    rows += [(w["anchor"], w["piece"], *part) for part in parts]
+                if len(rows) > task_fragments:
                     yield frame(rows)
                     rows = []
             yield frame(rows)
@@ -163,21 +196,12 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         owner, first, last = repeated_runs(rows["data"].tolist(), rows["anchor"].to_numpy(), length)
-        return rows[["anchor", "piece"]].iloc[owner].assign(**{"from": first, "to": last})
-
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            owner, place, passage = passages(batch["data"].tolist(), length)
-            yield batch[["anchor", "piece"]].iloc[owner].assign(place=place, passage=passage)
+        start = rows["start"].to_numpy()[owner]
+        return rows[["anchor", "piece"]].iloc[owner].assign(**{"from": start + first, "to": start + last})
 
-    few = F.col("variants") <= TASK_FRAGMENTS
-    task = F.pmod(F.xxhash64("anchor"), F.lit(n_tasks)).alias("task")
-    partly = with_text.where(few).select(task, "anchor", "piece", "data").groupBy("task").applyInPandas(compare, RANGES)
+    task = F.pmod(F.xxhash64("anchor", "slice"), F.lit(n_tasks)).alias("task")
+    partly = with_text.select(task, "anchor", "piece", "start", "data").groupBy("task").applyInPandas(compare, RANGES)
     ranges = whole.union(partly)
-    if not variants.where(~few).isEmpty():
-        places = with_text.where(~few).select("anchor", "piece", "data").mapInPandas(spread, "anchor long, piece long, place int, passage long")
-        shared = places.groupBy("anchor", "passage").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        ranges = ranges.union(places.join(shared, ["anchor", "passage"]).select("anchor", "piece", "place", "place"))
     placed = pieces.select("content", "anchor", "piece", "first").join(ranges, ["anchor", "piece"])
     return placed.select("content", F.struct((F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")).alias("range")).groupBy(
         "content"

@@ -91,6 +91,29 @@ def test_repeats(docs, none, monkeypatch, task_fragments):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_fragments_of_common_anchors_are_read_with_the_others(docs, monkeypatch):
+    reads = []
+    for task_fragments in (repeats.TASK_FRAGMENTS, 1):
+        monkeypatch.setattr(repeats, "TASK_FRAGMENTS", task_fragments)
+        reads.append(repeats.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas"))
+    assert reads[0] == reads[1]
+
+
+@pytest.mark.parametrize("n", [2, 50, 400])
+def test_slices_hold_every_passage_once(n):
+    text = (SAID * 3).encode()
+    first, last, *_ = repeats.fragments(text, np.array([len(text)]), 200)
+    slices_of = {}
+    for begin, end in zip(first, last):
+        places = []
+        for number, start, data in repeats.slices(text[begin : end + 200], 200, n):
+            for p in range(len(data) - 199):
+                places.append(start + p)
+                slices_of.setdefault(data[p : p + 200], set()).add(number)
+        assert places == list(range(end - begin + 1))
+    assert all(len(s) == 1 for s in slices_of.values()) and len(set.union(*slices_of.values())) > 1
+
+
 def test_contamination(spark, docs, none):
     items = spark.createDataFrame([(1, " ".join(SAID.split()[3:20])), (2, "The MIT license"), (3, None), (None, "again"), (1, "")], "item_id long, text string")
     found = {(r.doc_id, r.n_words): (r.n_hit, r.item_ids) for r in decontaminate.contamination(docs, items).collect()}
