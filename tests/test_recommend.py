@@ -34,6 +34,20 @@ def test_pairs_of_a_user_with_many_ratings(spark, group_ratings):
     assert similar.most_similar(made.limit(0), "u", "i", "r").count() == 0
 
 
+def test_similar_movies_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_RATINGS", 4000)
+    d = data_dir("sf0.01")
+    found = movies.similar_movies(spark, d)
+    # Pairs of ratings never become rows.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(found, movies.SIMILAR_MOVIES_SQL, d)
+
+
+def test_cosines_are_rounded_like_decimals():
+    values = np.array([0.1234565, 0.1234564999, 0.9999995, 0.0000005, 0.5, 1.0, -0.1234565])
+    assert similar.rounded(values).tolist() == [0.123457, 0.123456, 1.0, 0.000001, 0.5, 1.0, -0.123457]
+
+
 def test_best_of_block_breaks_ties_by_item():
     users, items = np.array([[1.0, 0], [0, 1], [0, 0]]), np.array([[1.0, 5], [2, 5], [2, 5], [0, 1]])
     rated = [np.array([1]), np.array([], int), np.array([0, 1, 2, 3])]
